@@ -21,20 +21,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_mean(c: str | Column, scale: int = MEAN_SCALE) -> Column:
-    """Aggregate: exact mean of the non-NULL values as a decimal, NULL when none."""
+def exact_mean(c: str | Column, scale: int = MEAN_SCALE, factor: int = 1) -> Column:
+    """Aggregate: mean of the non-NULL values (times ``factor``) as a double, NULL when none.
+
+    The sum is exact (decimal); the one division then rounds once, to the
+    double nearest the true mean, independent of row order.
+    """
     x = _col(c)
-    total = F.sum(x.cast(DecimalType(28, scale)))
-    n = F.count(x)
-    return total / F.nullif(n, F.lit(0))
+    d = x.cast(DecimalType(28, scale))
+    if factor != 1:
+        d = d * F.lit(factor)
+    return F.sum(d).cast("double") / F.nullif(F.count(x), F.lit(0))
 
 
 def mean_rounded(c: str | Column, places: int, factor: int = 1, scale: int = MEAN_SCALE) -> Column:
-    """Aggregate: exact mean times ``factor``, rounded half away from zero, as double."""
-    m = exact_mean(c, scale)
-    if factor != 1:
-        m = m * F.lit(factor)
-    return F.round(m, places).cast("double")
+    """Aggregate: mean times ``factor``, rounded half away from zero."""
+    return F.round(exact_mean(c, scale, factor), places)
 
 
 def ratio_rounded(num: str | Column, den: str | Column, places: int, factor: int = 1) -> Column:

@@ -50,7 +50,7 @@ def metric_baseline(daily: DataFrame, keys, metrics: dict[str, str], as_of,
         rows = rows.filter(F.col("event_date") >= F.date_sub(d, lookback_days))
     aggs = [F.count(F.lit(1)).alias("baseline_days")]
     for col, suffix in metrics.items():
-        aggs.append(exact_mean(col).cast("double").alias(f"mean_{suffix}"))
+        aggs.append(exact_mean(col).alias(f"mean_{suffix}"))
         aggs.append(F.stddev_samp(col).alias(f"stddev_{suffix}"))
     return rows.groupBy(*keys).agg(*aggs).filter(F.col("baseline_days") >= min_days)
 
@@ -96,7 +96,7 @@ def _rounded_mean(daily: DataFrame, keys, col: str, as_of, places: int) -> DataF
     d = _date(as_of)
     return (daily.filter(F.col("event_date").isNotNull() & (F.col("event_date") < d))
                  .groupBy(*keys)
-                 .agg(F.round(exact_mean(col), places).cast("double").alias("_mean_out")))
+                 .agg(F.round(exact_mean(col), places).alias("_mean_out")))
 
 
 def null_rate_anomalies(health: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS) -> DataFrame:
@@ -176,9 +176,9 @@ def anomaly_feed(health: DataFrame, limit: int = 50) -> DataFrame:
     """
     w = Window.partitionBy("cell_tower_id")
     x = F.col("null_rate_duration")
-    total = F.sum(x.cast(DecimalType(28, MEAN_SCALE))).over(w)
+    total = F.sum(x.cast(DecimalType(28, MEAN_SCALE))).over(w).cast("double")
     n = F.count(x).over(w)
-    mu = (total / F.nullif(n, F.lit(0))).cast("double")
+    mu = total / F.nullif(n, F.lit(0))
     sigma = F.stddev_samp(x).over(w)
     scored = health.select("event_date", "cell_tower_id", "null_rate_duration", "total_calls",
                            ((x - mu) / F.nullif(sigma, F.lit(0.0))).alias("_z"))

@@ -1,0 +1,360 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs in ``jobs`` return.
+
+Each constant reads the raw tables registered as views under their own names
+and computes the same result as the job of the same name, written
+independently as plain SQL. Means are exact decimal sums divided by the count;
+rounding goes through the shortest decimal form of the double, half away from
+zero, as in the jobs.
+"""
+
+from __future__ import annotations
+
+
+def _r(x: str, n: int) -> str:
+    return f"CAST(round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38,20)), {n}) AS DOUBLE)"
+
+
+def _mean(x: str) -> str:
+    return f"(CAST(sum(CAST(({x}) AS DECIMAL(28,10))) AS DOUBLE) / NULLIF(count({x}), 0))"
+
+
+def _mean_times(x: str, factor: int) -> str:
+    return f"(CAST(sum(CAST(({x}) AS DECIMAL(28,10)) * {factor}) AS DOUBLE) / NULLIF(count({x}), 0))"
+
+
+def _utc_day(ts: str) -> str:
+    return f"CAST(timezone('UTC', {ts}) AS DATE)"
+
+
+CDR_GATE = ("cdr_id IS NOT NULL AND caller_msisdn IS NOT NULL AND start_timestamp IS NOT NULL "
+            "AND cell_tower_id IS NOT NULL")
+KPI_GATE = "cell_id IS NOT NULL AND \"timestamp\" IS NOT NULL AND technology IS NOT NULL"
+
+_TS_RE = r"^(\d{4}-\d{2}-\d{2})(T(\d{2}):(\d{2}):(\d{2})Z| (\d{2}):(\d{2}):(\d{2}))$"
+
+SILVER_CDR_CTE = f"""
+gated_cdr AS (SELECT * FROM cdr_records WHERE {CDR_GATE}),
+latest_cdr AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY cdr_id ORDER BY landing_file DESC) AS rn FROM gated_cdr)
+  WHERE rn = 1),
+silver_cdr AS (
+  SELECT * EXCLUDE (caller_msisdn, callee_msisdn),
+    sha256(caller_msisdn || strftime(timezone('UTC', start_timestamp), '%Y-%m-%d')) AS caller_msisdn_hashed,
+    sha256(callee_msisdn || strftime(timezone('UTC', start_timestamp), '%Y-%m-%d')) AS callee_msisdn_hashed,
+    {_utc_day('start_timestamp')} AS event_date,
+    CAST(hour(timezone('UTC', start_timestamp)) AS INTEGER) AS hour
+  FROM latest_cdr)"""
+
+SILVER_KPI_CTE = f"""
+gated_kpi AS (SELECT * FROM kpi_readings WHERE {KPI_GATE}),
+latest_kpi AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY cell_id, "timestamp"
+                                 ORDER BY landing_file DESC, technology ASC) AS rn FROM gated_kpi)
+  WHERE rn = 1),
+silver_kpi AS (
+  SELECT cell_id, "timestamp", technology,
+    {_r('dl_throughput_mbps', 2)} AS dl_throughput_mbps,
+    {_r('ul_throughput_mbps', 2)} AS ul_throughput_mbps,
+    {_r('handover_success_rate', 4)} AS handover_success_rate,
+    {_r('call_setup_success_rate', 4)} AS call_setup_success_rate,
+    {_r('dl_prb_utilization', 4)} AS dl_prb_utilization,
+    interference_level_dbm, rrc_connected_users, landing_file,
+    CASE WHEN regexp_matches("timestamp", '{_TS_RE}')
+              AND TRY_CAST(regexp_extract("timestamp", '{_TS_RE}', 1) AS DATE) IS NOT NULL
+         THEN TRY_CAST(regexp_extract("timestamp", '{_TS_RE}', 1) AS DATE) END AS event_date,
+    CASE WHEN regexp_matches("timestamp", '{_TS_RE}')
+              AND TRY_CAST(regexp_extract("timestamp", '{_TS_RE}', 1) AS DATE) IS NOT NULL
+         THEN CAST(substr("timestamp", 12, 2) AS INTEGER) END AS hour
+  FROM latest_kpi)"""
+
+HEALTH_CTE = SILVER_CDR_CTE + f""",
+health AS (
+  SELECT event_date, cell_tower_id,
+    count(*)::BIGINT AS total_calls,
+    sum(CAST(disconnect_reason = 'CONGESTION' AS INTEGER))::BIGINT AS congestion_drops,
+    {_r("sum(CAST(disconnect_reason = 'CONGESTION' AS INTEGER)) * 100.0 / count(*)", 2)} AS drop_rate_pct,
+    {_r(_mean('duration_sec'), 1)} AS avg_duration_sec,
+    {_r("count_if(duration_sec IS NULL) * 1.0 / count(*)", 4)} AS null_rate_duration,
+    sum(CAST(roaming_flag AS INTEGER))::BIGINT AS roaming_calls,
+    {_r(_mean('data_volume_mb'), 3)} AS avg_data_volume_mb,
+    count(DISTINCT call_type)::BIGINT AS distinct_call_types
+  FROM silver_cdr GROUP BY event_date, cell_tower_id)"""
+
+KPI_GOLD_CTE = SILVER_KPI_CTE + f""",
+kpi_gold AS (
+  SELECT event_date, cell_id, technology,
+    {_r(_mean('dl_throughput_mbps'), 2)} AS avg_dl_throughput_mbps,
+    {_r(_mean('ul_throughput_mbps'), 2)} AS avg_ul_throughput_mbps,
+    {_r(_mean('handover_success_rate'), 4)} AS avg_handover_success_rate,
+    {_r(_mean('call_setup_success_rate'), 4)} AS avg_call_setup_success_rate,
+    {_r('min(call_setup_success_rate)', 4)} AS min_call_setup_success_rate,
+    {_r(_mean('dl_prb_utilization'), 4)} AS avg_prb_utilization,
+    {_r(_mean('interference_level_dbm'), 2)} AS avg_interference_dbm,
+    max(rrc_connected_users)::BIGINT AS peak_connected_users
+  FROM silver_kpi GROUP BY event_date, cell_id, technology)"""
+
+CDR_QUALITY_GATE_SQL = f"SELECT * FROM cdr_records WHERE {CDR_GATE}"
+KPI_QUALITY_GATE_SQL = f"SELECT * FROM kpi_readings WHERE {KPI_GATE}"
+
+DEDUP_CDR_SQL = f"WITH {SILVER_CDR_CTE} SELECT * FROM latest_cdr"
+DEDUP_KPI_SQL = f"WITH {SILVER_KPI_CTE} SELECT * FROM latest_kpi"
+
+PSEUDONYMS_SQL = """
+SELECT cdr_id, start_timestamp,
+  sha256(caller_msisdn || strftime(timezone('UTC', start_timestamp), '%Y-%m-%d')) AS caller_msisdn_hashed,
+  sha256(callee_msisdn || strftime(timezone('UTC', start_timestamp), '%Y-%m-%d')) AS callee_msisdn_hashed
+FROM cdr_records"""
+
+TYPED_CDR_SQL = "SELECT cdr_id, duration_sec, data_volume_mb, roaming_flag FROM cdr_records"
+
+KPI_TIME_PARTS_SQL = f"""
+SELECT cell_id, "timestamp", technology,
+  CASE WHEN regexp_matches("timestamp", '{_TS_RE}')
+       THEN TRY_CAST(regexp_extract("timestamp", '{_TS_RE}', 1) AS DATE) END AS event_date,
+  CASE WHEN regexp_matches("timestamp", '{_TS_RE}')
+            AND TRY_CAST(regexp_extract("timestamp", '{_TS_RE}', 1) AS DATE) IS NOT NULL
+       THEN CAST(substr("timestamp", 12, 2) AS INTEGER) END AS hour
+FROM kpi_readings"""
+
+ROUNDED_KPI_SQL = f"""
+SELECT cell_id, "timestamp", technology,
+  {_r('handover_success_rate', 4)} AS handover_success_rate,
+  {_r('call_setup_success_rate', 4)} AS call_setup_success_rate,
+  {_r('dl_prb_utilization', 4)} AS dl_prb_utilization,
+  {_r('dl_throughput_mbps', 2)} AS dl_throughput_mbps,
+  {_r('ul_throughput_mbps', 2)} AS ul_throughput_mbps
+FROM kpi_readings"""
+
+SILVER_CDR_SQL = f"WITH {SILVER_CDR_CTE} SELECT * FROM silver_cdr"
+SILVER_KPI_SQL = f"WITH {SILVER_KPI_CTE} SELECT * FROM silver_kpi"
+
+DAILY_NETWORK_HEALTH_SQL = f"WITH {HEALTH_CTE} SELECT * FROM health"
+KPI_DAILY_PERFORMANCE_SQL = f"WITH {KPI_GOLD_CTE} SELECT * FROM kpi_gold"
+
+CUSTOMER_EXPERIENCE_SQL = f"""
+WITH {SILVER_CDR_CTE}
+SELECT event_date,
+  count(DISTINCT caller_msisdn_hashed)::BIGINT AS active_subscribers,
+  count(*)::BIGINT AS total_calls,
+  {_r(_mean('duration_sec'), 1)} AS avg_call_duration_sec,
+  {_r("sum(CAST(disconnect_reason = 'CONGESTION' AS INTEGER)) * 100.0 / count(*)", 2)} AS network_drop_rate_pct,
+  sum(CAST(roaming_flag AS INTEGER))::BIGINT AS roaming_calls,
+  {_r(_mean('data_volume_mb'), 3)} AS avg_data_volume_mb,
+  sum(CAST(call_type = 'VOICE' AS INTEGER))::BIGINT AS voice_calls,
+  sum(CAST(call_type = 'DATA' AS INTEGER))::BIGINT AS data_sessions,
+  sum(CAST(call_type = 'SMS' AS INTEGER))::BIGINT AS sms_count
+FROM silver_cdr GROUP BY event_date"""
+
+CDR_DAILY_PROFILE_SQL = f"""
+WITH {SILVER_CDR_CTE}
+SELECT event_date, count(*)::BIGINT AS total_calls, count_if(duration_sec IS NULL)::BIGINT AS null_duration,
+  {_r(_mean('duration_sec'), 1)} AS avg_duration_sec
+FROM silver_cdr GROUP BY event_date ORDER BY event_date"""
+
+KPI_DAILY_PROFILE_SQL = f"""
+WITH {SILVER_KPI_CTE}
+SELECT technology, event_date, count(*)::BIGINT AS readings,
+  {_r(_mean('handover_success_rate'), 4)} AS avg_handover,
+  {_r(_mean('call_setup_success_rate'), 4)} AS avg_cssr
+FROM silver_kpi GROUP BY technology, event_date ORDER BY technology NULLS FIRST, event_date NULLS FIRST"""
+
+KPI_RECORDS_BY_TECHNOLOGY_SQL = "SELECT technology, count(*)::BIGINT AS records FROM kpi_readings GROUP BY technology"
+
+TRAPS_BY_SEVERITY_SQL = """
+SELECT severity, count(*)::BIGINT AS trap_count FROM snmp_traps GROUP BY severity
+ORDER BY trap_count DESC, severity ASC NULLS FIRST"""
+
+
+def _baseline(as_of: str) -> str:
+    return f"""
+baseline AS (
+  SELECT cell_tower_id, count(*)::BIGINT AS baseline_days,
+    {_mean('null_rate_duration')} AS mean_null_rate, stddev_samp(null_rate_duration) AS stddev_null_rate,
+    {_mean('total_calls')} AS mean_total_calls, stddev_samp(total_calls) AS stddev_total_calls,
+    {_r(_mean('null_rate_duration'), 4)} AS mean_out
+  FROM health WHERE event_date < DATE '{as_of}' GROUP BY cell_tower_id HAVING count(*) >= 3)"""
+
+
+CELL_NULL_RATE_BASELINE_SQL = f"""
+WITH {HEALTH_CTE}, {_baseline('2025-03-30')}
+SELECT cell_tower_id, baseline_days, mean_null_rate, stddev_null_rate, mean_total_calls, stddev_total_calls
+FROM baseline"""
+
+NULL_RATE_ANOMALIES_SQL = f"""
+WITH {HEALTH_CTE}, {_baseline('2025-03-30')},
+latest AS (SELECT * FROM health WHERE event_date = (SELECT max(event_date) FROM health)),
+scored AS (
+  SELECT l.*, b.mean_out, b.stddev_null_rate,
+    (l.null_rate_duration - b.mean_null_rate) / NULLIF(b.stddev_null_rate, 0) AS z
+  FROM latest l JOIN baseline b USING (cell_tower_id))
+SELECT event_date, cell_tower_id, null_rate_duration AS observed_null_rate,
+  mean_out AS baseline_mean, {_r('stddev_null_rate', 4)} AS baseline_stddev, {_r('z', 2)} AS z_score,
+  CASE WHEN abs(z) >= 5 THEN 'P1' WHEN abs(z) >= 3 THEN 'P2' ELSE 'P3' END AS severity,
+  total_calls, drop_rate_pct
+FROM scored WHERE z IS NOT NULL AND abs(z) >= 2
+ORDER BY z_score DESC, cell_tower_id"""
+
+CELL_CALL_SETUP_BASELINE_SQL = f"""
+WITH {KPI_GOLD_CTE}
+SELECT cell_id, technology, count(*)::BIGINT AS baseline_days,
+  {_mean('avg_call_setup_success_rate')} AS mean_cssr, stddev_samp(avg_call_setup_success_rate) AS stddev_cssr
+FROM kpi_gold WHERE event_date IS NOT NULL AND event_date < DATE '2025-03-30'
+GROUP BY cell_id, technology HAVING count(*) >= 3"""
+
+CALL_SETUP_ANOMALIES_SQL = f"""
+WITH {KPI_GOLD_CTE},
+baseline AS (
+  SELECT cell_id, technology, {_mean('avg_call_setup_success_rate')} AS mean_cssr,
+    stddev_samp(avg_call_setup_success_rate) AS stddev_cssr,
+    {_r(_mean('avg_call_setup_success_rate'), 4)} AS mean_out
+  FROM kpi_gold WHERE event_date IS NOT NULL AND event_date < DATE '2025-03-30'
+  GROUP BY cell_id, technology HAVING count(*) >= 3),
+latest AS (SELECT * FROM kpi_gold WHERE event_date = (SELECT max(event_date) FROM kpi_gold)),
+scored AS (
+  SELECT l.*, b.mean_out, (l.avg_call_setup_success_rate - b.mean_cssr) / NULLIF(b.stddev_cssr, 0) AS z
+  FROM latest l JOIN baseline b USING (cell_id, technology))
+SELECT event_date, cell_id, technology, avg_call_setup_success_rate AS observed_cssr,
+  mean_out AS baseline_mean, {_r('z', 2)} AS z_score,
+  CASE WHEN z <= -5 THEN 'P1' WHEN z <= -3 THEN 'P2' ELSE 'P3' END AS severity,
+  avg_dl_throughput_mbps, peak_connected_users
+FROM scored WHERE z IS NOT NULL AND z <= -2
+ORDER BY z_score, cell_id, technology"""
+
+ANOMALY_FEED_SQL = f"""
+WITH {HEALTH_CTE},
+stats AS (SELECT cell_tower_id, {_mean('null_rate_duration')} AS mu, stddev_samp(null_rate_duration) AS sigma
+          FROM health GROUP BY cell_tower_id),
+scored AS (SELECT h.*, (h.null_rate_duration - s.mu) / NULLIF(s.sigma, 0) AS z
+           FROM health h JOIN stats s USING (cell_tower_id))
+SELECT event_date, cell_tower_id, {_r('null_rate_duration * 100', 2)} AS null_rate_pct,
+  {_r('z', 2)} AS z_score, total_calls, CASE WHEN z >= 5 THEN 'P1' ELSE 'P2' END AS severity
+FROM scored WHERE z >= 3
+ORDER BY z_score DESC, event_date DESC, cell_tower_id LIMIT 50"""
+
+_WINDOW = "event_date >= DATE '2025-04-05' - INTERVAL 30 DAY"
+
+CELL_HEALTH_TREND_SQL = f"""
+WITH {HEALTH_CTE}
+SELECT event_date, cell_tower_id, {_r('null_rate_duration * 100', 2)} AS null_rate_pct,
+  {_r('drop_rate_pct * 100', 2)} AS drop_rate_pct, total_calls
+FROM health WHERE {_WINDOW}
+ORDER BY event_date DESC, null_rate_pct DESC, cell_tower_id"""
+
+WORST_CELLS_SQL = f"""
+WITH {HEALTH_CTE}
+SELECT cell_tower_id, {_r(_mean_times('null_rate_duration', 100), 2)} AS avg_null_rate_pct,
+  {_r(_mean_times('drop_rate_pct', 100), 2)} AS avg_drop_rate_pct, sum(total_calls)::BIGINT AS total_calls_30d
+FROM health WHERE {_WINDOW} GROUP BY cell_tower_id
+ORDER BY avg_null_rate_pct DESC, cell_tower_id LIMIT 10"""
+
+TOP_CELLS_NULL_RATE_SQL = f"""
+WITH {HEALTH_CTE}
+SELECT cell_tower_id, {_r(_mean_times('null_rate_duration', 100), 2)} AS avg_null_rate_pct,
+  sum(total_calls)::BIGINT AS total_calls_30d
+FROM health WHERE {_WINDOW} GROUP BY cell_tower_id
+ORDER BY avg_null_rate_pct DESC, cell_tower_id LIMIT 10"""
+
+NETWORK_HEALTH_TREND_SQL = f"""
+WITH {HEALTH_CTE}
+SELECT event_date, {_r(_mean_times('null_rate_duration', 100), 2)} AS null_rate_pct,
+  {_r(_mean_times('drop_rate_pct', 100), 2)} AS drop_rate_pct, sum(total_calls)::BIGINT AS total_calls
+FROM health WHERE {_WINDOW} GROUP BY event_date ORDER BY event_date"""
+
+_KPI_MEANS = f"""
+  {_r(_mean('avg_dl_throughput_mbps'), 2)} AS dl_mbps,
+  {_r(_mean('avg_ul_throughput_mbps'), 2)} AS ul_mbps,
+  {_r(_mean_times('avg_handover_success_rate', 100), 2)} AS handover_pct,
+  {_r(_mean_times('avg_call_setup_success_rate', 100), 2)} AS call_setup_pct"""
+
+KPI_TREND_BY_TECHNOLOGY_SQL = f"""
+WITH {KPI_GOLD_CTE}
+SELECT event_date, technology, {_KPI_MEANS}
+FROM kpi_gold WHERE {_WINDOW} GROUP BY event_date, technology ORDER BY event_date DESC, technology"""
+
+KPI_TREND_SQL = f"""
+WITH {KPI_GOLD_CTE}
+SELECT event_date, {_KPI_MEANS}
+FROM kpi_gold WHERE {_WINDOW} GROUP BY event_date ORDER BY event_date"""
+
+HIGHEST_NULL_RATE_DAYS_SQL = f"""
+WITH {HEALTH_CTE}
+SELECT event_date, cell_tower_id, total_calls, null_rate_duration, drop_rate_pct, avg_duration_sec
+FROM health ORDER BY null_rate_duration DESC, event_date, cell_tower_id LIMIT 10"""
+
+LOWEST_CALL_SETUP_DAYS_SQL = f"""
+WITH {KPI_GOLD_CTE}
+SELECT event_date, cell_id, technology, avg_call_setup_success_rate, min_call_setup_success_rate,
+  avg_dl_throughput_mbps
+FROM kpi_gold
+ORDER BY avg_call_setup_success_rate NULLS FIRST, event_date NULLS FIRST, cell_id, technology LIMIT 10"""
+
+CUSTOMER_EXPERIENCE_REPORT_SQL = f"""
+WITH ce AS ({CUSTOMER_EXPERIENCE_SQL})
+SELECT event_date, active_subscribers, total_calls, avg_call_duration_sec, network_drop_rate_pct
+FROM ce ORDER BY event_date"""
+
+LAYER_ROW_COUNTS_SQL = f"""
+WITH {HEALTH_CTE}
+SELECT 'bronze' AS stage, count(*)::BIGINT AS rows FROM cdr_records
+UNION ALL SELECT 'passed', count(*)::BIGINT FROM gated_cdr
+UNION ALL SELECT 'quarantined', count(*)::BIGINT FROM (SELECT DISTINCT * FROM cdr_records WHERE NOT ({CDR_GATE}))
+UNION ALL SELECT 'silver', count(*)::BIGINT FROM silver_cdr
+UNION ALL SELECT 'gold', count(*)::BIGINT FROM health"""
+
+SILVER_INVARIANT_CHECKS_SQL = f"""
+WITH {SILVER_CDR_CTE}
+SELECT 'silver_not_larger_than_bronze' AS check_name,
+  greatest((SELECT count(*) FROM silver_cdr) - (SELECT count(*) FROM cdr_records), 0)::BIGINT AS failing_rows
+UNION ALL SELECT 'caller_hash_is_64_hex',
+  count_if(caller_msisdn_hashed IS NULL OR NOT regexp_matches(caller_msisdn_hashed, '^[0-9a-f]{{64}}$'))::BIGINT
+  FROM silver_cdr
+UNION ALL SELECT 'callee_hash_is_64_hex_or_null',
+  count_if(callee_msisdn_hashed IS NOT NULL AND NOT regexp_matches(callee_msisdn_hashed, '^[0-9a-f]{{64}}$'))::BIGINT
+  FROM silver_cdr"""
+
+PARSE_TRANSCRIPTS_SQL = """
+SELECT path, CAST(content AS VARCHAR) AS raw_text, regexp_extract(path, '([^/]+)$', 1) AS file_name,
+  TRY_CAST(NULLIF(regexp_extract(path, 'transcripts/(\\d{4}-\\d{2}-\\d{2})/', 1), '') AS DATE) AS file_date,
+  regexp_extract(regexp_extract(path, '([^/]+)$', 1), '(CALL-\\d+)', 1) AS call_id,
+  length AS file_size_bytes
+FROM call_transcripts"""
+
+# Oracle SQL per registered query name.
+ORACLE_SQL = {
+    "cdr_quality_gate": CDR_QUALITY_GATE_SQL,
+    "kpi_quality_gate": KPI_QUALITY_GATE_SQL,
+    "dedup_cdr_by_key": DEDUP_CDR_SQL,
+    "dedup_kpi_by_key": DEDUP_KPI_SQL,
+    "pseudonymise_msisdn": PSEUDONYMS_SQL,
+    "normalise_cdr_types": TYPED_CDR_SQL,
+    "round_kpi_values": ROUNDED_KPI_SQL,
+    "gold_network_health_refresh": DAILY_NETWORK_HEALTH_SQL,
+    "gold_kpi_performance_refresh": KPI_DAILY_PERFORMANCE_SQL,
+    "gold_customer_experience_refresh": CUSTOMER_EXPERIENCE_SQL,
+    "cluster_gold_by_cell": DAILY_NETWORK_HEALTH_SQL,
+    "silver_cdr_refresh": SILVER_CDR_SQL,
+    "silver_kpi_refresh": SILVER_KPI_SQL,
+    "cdr_daily_profile": CDR_DAILY_PROFILE_SQL,
+    "kpi_daily_profile": KPI_DAILY_PROFILE_SQL,
+    "kpi_records_by_technology": KPI_RECORDS_BY_TECHNOLOGY_SQL,
+    "traps_by_severity": TRAPS_BY_SEVERITY_SQL,
+    "cell_null_rate_baseline": CELL_NULL_RATE_BASELINE_SQL,
+    "null_rate_anomalies": NULL_RATE_ANOMALIES_SQL,
+    "cell_call_setup_baseline": CELL_CALL_SETUP_BASELINE_SQL,
+    "call_setup_anomalies": CALL_SETUP_ANOMALIES_SQL,
+    "anomaly_feed": ANOMALY_FEED_SQL,
+    "cell_health_trend": CELL_HEALTH_TREND_SQL,
+    "worst_cells": WORST_CELLS_SQL,
+    "top_cells_null_rate": TOP_CELLS_NULL_RATE_SQL,
+    "network_health_trend": NETWORK_HEALTH_TREND_SQL,
+    "kpi_trend_by_technology": KPI_TREND_BY_TECHNOLOGY_SQL,
+    "kpi_trend": KPI_TREND_SQL,
+    "highest_null_rate_days": HIGHEST_NULL_RATE_DAYS_SQL,
+    "lowest_call_setup_days": LOWEST_CALL_SETUP_DAYS_SQL,
+    "customer_experience_report": CUSTOMER_EXPERIENCE_REPORT_SQL,
+    "layer_row_counts": LAYER_ROW_COUNTS_SQL,
+    "silver_invariant_checks": SILVER_INVARIANT_CHECKS_SQL,
+    "derive_time_parts": KPI_TIME_PARTS_SQL,
+}
