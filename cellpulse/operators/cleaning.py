@@ -96,12 +96,23 @@ def latest_per_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
               .drop("_rank"))
 
 
+def tie_breakers(df: DataFrame, used) -> list[Column]:
+    """The remaining columns, ascending with NULLs first: makes the survivor unique."""
+    return [F.col(c).asc_nulls_first() for c in df.columns if c not in set(used)]
+
+
 def dedup_cdr(df: DataFrame, arrival: str = "landing_file") -> DataFrame:
-    """One call record per ``cdr_id``: the most recently landed version."""
-    return latest_per_key(df, ["cdr_id"], [F.col(arrival).desc_nulls_last()])
+    """One call record per ``cdr_id``: the most recently landed version.
+
+    Rows tied on key and arrival are normally identical; if not, the remaining
+    columns decide, so the result never depends on row order or partitioning.
+    """
+    order = [F.col(arrival).desc_nulls_last()] + tie_breakers(df, ["cdr_id", arrival])
+    return latest_per_key(df, ["cdr_id"], order)
 
 
 def dedup_kpi(df: DataFrame, arrival: str = "landing_file") -> DataFrame:
     """One KPI reading per (cell_id, timestamp text): latest landed, then smallest technology."""
-    return latest_per_key(df, ["cell_id", "timestamp"],
-                          [F.col(arrival).desc_nulls_last(), F.col("technology").asc_nulls_last()])
+    order = [F.col(arrival).desc_nulls_last(), F.col("technology").asc_nulls_last()] + \
+        tie_breakers(df, ["cell_id", "timestamp", arrival, "technology"])
+    return latest_per_key(df, ["cell_id", "timestamp"], order)

@@ -36,7 +36,11 @@ SILVER_CDR_CTE = f"""
 gated_cdr AS (SELECT * FROM cdr_records WHERE {CDR_GATE}),
 latest_cdr AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY cdr_id ORDER BY landing_file DESC) AS rn FROM gated_cdr)
+    SELECT *, row_number() OVER (
+      PARTITION BY cdr_id ORDER BY landing_file DESC, caller_msisdn NULLS FIRST, callee_msisdn NULLS FIRST,
+        call_type NULLS FIRST, start_timestamp NULLS FIRST, duration_sec NULLS FIRST, cell_tower_id NULLS FIRST,
+        disconnect_reason NULLS FIRST, roaming_flag NULLS FIRST, data_volume_mb NULLS FIRST) AS rn
+    FROM gated_cdr)
   WHERE rn = 1),
 silver_cdr AS (
   SELECT * EXCLUDE (caller_msisdn, callee_msisdn),
@@ -50,8 +54,12 @@ SILVER_KPI_CTE = f"""
 gated_kpi AS (SELECT * FROM kpi_readings WHERE {KPI_GATE}),
 latest_kpi AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY cell_id, "timestamp"
-                                 ORDER BY landing_file DESC, technology ASC) AS rn FROM gated_kpi)
+    SELECT *, row_number() OVER (
+      PARTITION BY cell_id, "timestamp" ORDER BY landing_file DESC, technology ASC,
+        dl_throughput_mbps NULLS FIRST, ul_throughput_mbps NULLS FIRST, handover_success_rate NULLS FIRST,
+        call_setup_success_rate NULLS FIRST, dl_prb_utilization NULLS FIRST, interference_level_dbm NULLS FIRST,
+        rrc_connected_users NULLS FIRST) AS rn
+    FROM gated_kpi)
   WHERE rn = 1),
 silver_kpi AS (
   SELECT cell_id, "timestamp", technology,

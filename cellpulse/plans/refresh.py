@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import quality, rollups
+from cellpulse.operators.cleaning import tie_breakers as _tie_breakers
 from cellpulse.plans import silver
 from cellpulse.sources.lake import Lake
 from cellpulse.streaming import ingest
@@ -78,7 +79,8 @@ def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "la
     """Quarantine rejects, then upsert the gated, pseudonymised calls into ``silver.cdr``."""
     quarantine_rejects(lake, bronze, quality.CDR_REQUIRED, "cdr", run_ts)
     rows = tag_pii(silver.silver_cdr(bronze, arrival))
-    lake.upsert(rows, "silver", "cdr", silver.CDR_KEY, order=[F.col(arrival).desc_nulls_last()])
+    lake.upsert(rows, "silver", "cdr", silver.CDR_KEY,
+                order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
     return _in_order(lake.read("silver", "cdr"), rows)
 
 
@@ -87,7 +89,8 @@ def refresh_silver_kpi(lake: Lake, bronze: DataFrame, arrival: str = "landing_fi
     quarantine_rejects(lake, bronze, quality.KPI_REQUIRED, "kpi")
     rows = silver.silver_kpi(bronze, arrival)
     lake.upsert(rows, "silver", "kpi", silver.KPI_KEY,
-                order=[F.col(arrival).desc_nulls_last(), F.col("technology").asc_nulls_last()])
+                order=[F.col(arrival).desc_nulls_last(), F.col("technology").asc_nulls_last()]
+                + _tie_breakers(rows, [*silver.KPI_KEY, arrival, "technology"]))
     return _in_order(lake.read("silver", "kpi"), rows)
 
 
