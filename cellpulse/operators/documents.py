@@ -80,11 +80,15 @@ def _matches_by_substrings(notes: DataFrame, kw: DataFrame) -> DataFrame:
     words = kw.filter(F.col("_len") > 0)
     # Distinct keyword lengths: bounded by the longest keyword, so broadcasting is safe.
     lengths = words.select("_len").distinct()
-    sized = notes.withColumn("_n", F.length("_lower"))
+    # Code points as an array, so each substring is an O(length) slice rather
+    # than a scan from the start of a possibly very long note.
+    chars = notes.select("path", F.regexp_extract_all("_lower", F.lit("(?s)."), 0).alias("_chars"))
+    sized = chars.withColumn("_n", F.size("_chars"))
     grams = (sized.join(F.broadcast(lengths), F.col("_n") >= F.col("_len"))
-                  .select("path", "_len", "_lower",
-                          F.explode(F.sequence(F.lit(1), F.col("_n") - F.col("_len") + 1)).alias("_pos"))
-                  .select("path", "_len", F.substring("_lower", F.col("_pos"), F.col("_len")).alias("_kw")))
+                  .select("path", "_len", F.explode(F.transform(
+                      F.sequence(F.lit(1), F.col("_n") - F.col("_len") + 1),
+                      lambda i: F.array_join(F.slice("_chars", i, F.col("_len")), ""))).alias("_kw"))
+                  .distinct())
     hits = grams.join(words, ["_kw", "_len"], "inner").select("keyword", "path").distinct()
     texts = notes.select("path", "text")
     by_words = hits.join(texts, "path", "inner")
@@ -119,13 +123,11 @@ def search_notes(notes: DataFrame, keywords: DataFrame, max_notes: int = 3,
                      .filter(F.col("rank") <= max_notes)
                      .select("keyword", "rank", T.file_name("path").alias("file"),
                              F.substring("text", 1, excerpt_chars).alias("excerpt")))
-    found = ranked.select("keyword").distinct()
-    missing = (kw.select("keyword").join(found, "keyword", "left_anti")
-                 .select("keyword", F.lit(None).cast("int").alias("rank"),
-                         F.lit(None).cast("string").alias("file"),
-                         F.lit(None).cast("string").alias("excerpt"),
-                         F.format_string("No NOC notes found matching '%s'", F.col("keyword")).alias("message")))
-    return ranked.withColumn("message", F.lit(None).cast("string")).unionByName(missing)
+    # Keywords without a match keep one row, with a message instead of a file.
+    out = kw.select("keyword").join(ranked, "keyword", "left")
+    message = F.when(F.col("rank").isNull(),
+                     F.format_string("No NOC notes found matching '%s'", F.col("keyword")))
+    return out.select("keyword", "rank", "file", "excerpt", message.alias("message"))
 
 
 def searchable_notes(notes_files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:

@@ -20,10 +20,15 @@ DEFAULT_SEVERITY = "P1"
 INVALID_JSON = "Request body must be valid JSON"
 
 _FIELDS = ("cell_id", "metric", "value", "z_score", "date", "severity")
-_BODY_SCHEMA = StructType([StructField(f, StringType()) for f in _FIELDS])
-# Strict JSON: no single quotes, unquoted names or NaN literals.
+_CORRUPT = "_corrupt_body"
+_BODY_SCHEMA = StructType([StructField(f, StringType()) for f in _FIELDS]
+                          + [StructField(_CORRUPT, StringType())])
+# Strict JSON: no single quotes, unquoted names, NaN literals or control characters;
+# text that does not parse is kept in the corrupt-record field.
 _STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false",
-           "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+           "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false",
+           "allowNumericLeadingZeros": "false", "allowBackslashEscapingAnyCharacter": "false",
+           "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 CONTEXT_FIELDS = ("total_calls", "congestion_drops", "drop_rate_pct", "avg_duration_sec",
                   "null_rate_duration", "roaming_calls", "avg_data_volume_mb")
@@ -41,7 +46,8 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     text = F.regexp_replace(F.col(body), r"^\s+|\s+$", "")
     keys = F.json_object_keys(text)
     parsed = F.from_json(text, _BODY_SCHEMA, _STRICT)
-    ok = keys.isNotNull()
+    # An object (not an array or scalar) that also parses under the strict options.
+    ok = keys.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
     missing = F.filter(required, lambda k: ~F.array_contains(keys, k))
     listed = F.array_join(F.transform(missing, lambda k: F.concat(F.lit("'"), k, F.lit("'"))), ", ")
