@@ -20,11 +20,11 @@ def write_incident_reports(lake: Lake, rendered: DataFrame, export_root: str) ->
     """
     rows = rendered.filter(F.col("report").isNotNull())
     order = [F.col("detected_at").desc_nulls_last(), F.col("finding_id").desc_nulls_last()]
-    stored = lake.read("incidents", "reports")
+    stored = lake.read("triage", "incidents")
     merged = rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
     table = latest_per_key(merged, ["incident_hash"], order).checkpoint()
-    lake.overwrite(table, "incidents", "reports")
-    incidents = lake.read("incidents", "reports")
+    lake.overwrite(table, "triage", "incidents")
+    incidents = lake.read("triage", "incidents")
     export_text_files(incidents, f"{export_root.rstrip('/')}/{EXPORT_FOLDER}", "file_name", "report") \
         .agg(F.count(F.lit(1))).collect()
     return rows.select(

@@ -448,5 +448,6 @@ def write_incident_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     from cellpulse.plans import incidents as incident_plan
     lake = _lake(spark, "incidents")
     rendered = incidents.render_incident_reports(raw.read_raw(spark, source_dir, raw.FINDINGS))
-    incident_plan.write_incident_reports(lake, rendered, lake.root)
-    return incident_plan.write_incident_reports(lake, rendered, lake.root)
+    export_root = f"{lake.root}/export"
+    incident_plan.write_incident_reports(lake, rendered, export_root)
+    return incident_plan.write_incident_reports(lake, rendered, export_root)
