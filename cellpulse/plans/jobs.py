@@ -29,11 +29,22 @@ def _silver_kpi(spark, source_dir) -> DataFrame:
 
 
 def _health(spark, source_dir) -> DataFrame:
-    return rollups.daily_network_health(_silver_cdr(spark, source_dir))
+    """The daily health table, computed once and checkpointed.
+
+    Scorers read it several times (baseline, latest day, its maximum); the
+    checkpoint in the shared folder keeps the silver dedup from running again
+    for each read. The table is small: one row per day and cell.
+    """
+    from cellpulse.sources.lake import shared_dir
+    shared_dir(spark)
+    return rollups.daily_network_health(_silver_cdr(spark, source_dir)).checkpoint()
 
 
 def _kpi_gold(spark, source_dir) -> DataFrame:
-    return rollups.kpi_daily_performance(_silver_kpi(spark, source_dir))
+    """The daily KPI table, computed once and checkpointed (one row per day, cell and technology)."""
+    from cellpulse.sources.lake import shared_dir
+    shared_dir(spark)
+    return rollups.kpi_daily_performance(_silver_kpi(spark, source_dir)).checkpoint()
 
 
 # -- gates and cleaning -------------------------------------------------------
