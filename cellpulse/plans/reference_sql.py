@@ -204,6 +204,13 @@ SELECT event_date, cell_tower_id, null_rate_duration AS observed_null_rate,
 FROM scored WHERE z IS NOT NULL AND abs(z) >= 2
 ORDER BY z_score DESC, cell_tower_id"""
 
+P1_CELL_COUNT_SQL = f"""
+WITH {HEALTH_CTE}, {_baseline('2025-03-30')},
+latest AS (SELECT * FROM health WHERE event_date = (SELECT max(event_date) FROM health))
+SELECT count_if(abs((l.null_rate_duration - b.mean_null_rate) / NULLIF(b.stddev_null_rate, 0)) >= 5)::BIGINT
+  AS p1_count
+FROM latest l JOIN baseline b USING (cell_tower_id)"""
+
 CELL_CALL_SETUP_BASELINE_SQL = f"""
 WITH {KPI_GOLD_CTE}
 SELECT cell_id, technology, count(*)::BIGINT AS baseline_days,
@@ -350,6 +357,7 @@ ORACLE_SQL = {
     "traps_by_severity": TRAPS_BY_SEVERITY_SQL,
     "cell_null_rate_baseline": CELL_NULL_RATE_BASELINE_SQL,
     "null_rate_anomalies": NULL_RATE_ANOMALIES_SQL,
+    "p1_cell_count": P1_CELL_COUNT_SQL,
     "cell_call_setup_baseline": CELL_CALL_SETUP_BASELINE_SQL,
     "call_setup_anomalies": CALL_SETUP_ANOMALIES_SQL,
     "anomaly_feed": ANOMALY_FEED_SQL,

@@ -142,21 +142,32 @@ def backfill_report(lake: Lake, first: DataFrame, late: DataFrame, run_ts) -> Da
 BRONZE_TABLES = ("cdr", "customers", "kpi", "snmp", "noc_notes", "transcripts")
 
 
+def merge_new_bronze(lake: Lake, feed: str, merge) -> int:
+    """Merge the bronze micro-batches a silver table has not merged yet; returns batches merged.
+
+    Progress is recorded only after the merge succeeds. A failure in between
+    re-merges the same batches on the next run, which the upsert makes harmless.
+    """
+    consumer = f"silver_{feed}"
+    done = lake.progress(consumer)
+    new_ids = [i for i in lake.batch_ids(ingest.BRONZE, feed) if i > done]
+    if not new_ids:
+        return 0
+    merge(lake.read_batches(ingest.BRONZE, feed, new_ids))
+    lake.set_progress(consumer, max(new_ids))
+    return len(new_ids)
+
+
 def run_daily_refresh(spark: SparkSession, lake: Lake, landing_root: str, run_date, run_ts) -> DataFrame:
     """The whole daily job: six bronze feeds, two silver tables, three gold tables.
 
-    Silver takes the rows ingested by this run (``ingest_date`` = run date);
-    bronze folders are append-only, so earlier rows are already merged. Returns
-    one row per table written with its row count.
+    Silver merges only the bronze micro-batches it has not merged before, so a
+    run reads the new data, not the whole bronze history; gold is rebuilt from
+    silver in full. Returns one row per table written with its row count.
     """
     ingest.ingest_all(spark, lake, landing_root, run_date)
-    b_cdr = ingest.bronze(lake, "cdr")
-    b_kpi = ingest.bronze(lake, "kpi")
-    day = F.to_date(F.lit(str(run_date)))
-    if b_cdr is not None:
-        refresh_silver_cdr(lake, b_cdr.filter(F.col("ingest_date") == day), run_ts, arrival="source_file")
-    if b_kpi is not None:
-        refresh_silver_kpi(lake, b_kpi.filter(F.col("ingest_date") == day), arrival="source_file")
+    merge_new_bronze(lake, "cdr", lambda rows: refresh_silver_cdr(lake, rows, run_ts, arrival="source_file"))
+    merge_new_bronze(lake, "kpi", lambda rows: refresh_silver_kpi(lake, rows, arrival="source_file"))
     refresh_gold(lake)
     return layer_counts(spark, lake)
 

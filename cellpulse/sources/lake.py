@@ -102,6 +102,44 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return self.read(layer, name) is not None
 
+    # -- micro-batch tables and consumer progress -----------------------------
+
+    def batch_ids(self, layer: str, name: str) -> list[int]:
+        """Ids of the micro-batch folders of a batch table (a listing of folder names)."""
+        import re
+
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        ids = []
+        for status in fs.listStatus(path):
+            m = re.fullmatch(r"batch_(\d+)", status.getPath().getName())
+            if m and status.isDirectory():
+                ids.append(int(m.group(1)))
+        return sorted(ids)
+
+    def read_batches(self, layer: str, name: str, ids) -> DataFrame | None:
+        """Only the given micro-batches of a batch table."""
+        paths = [f"{self.path(layer, name)}/batch_{int(i):012d}" for i in ids]
+        if not paths:
+            return None
+        return (self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+                .parquet(*paths))
+
+    def progress(self, consumer: str) -> int:
+        """The last batch id a consumer has merged, -1 when none."""
+        df = self.read("_progress", consumer)
+        if df is None:
+            return -1
+        return int(df.agg(F.max("last_batch")).collect()[0][0])
+
+    def set_progress(self, consumer: str, last_batch: int) -> None:
+        """Record the last batch id a consumer merged (written after the merge succeeds)."""
+        row = self.spark.createDataFrame([(consumer, int(last_batch))], "consumer string, last_batch long")
+        row.coalesce(1).write.mode("overwrite").parquet(self.path("_progress", consumer))
+
     # -- writing --------------------------------------------------------------
 
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by=None,
