@@ -91,14 +91,6 @@ def _scored_latest_null_rate(health: DataFrame, as_of, min_days: int) -> DataFra
                   .filter(F.col("_z").isNotNull()))
 
 
-def _rounded_mean(daily: DataFrame, keys, col: str, as_of, places: int) -> DataFrame:
-    """Exact rounded baseline means for output columns (the z uses the unrounded mean)."""
-    d = _date(as_of)
-    return (daily.filter(F.col("event_date").isNotNull() & (F.col("event_date") < d))
-                 .groupBy(*keys)
-                 .agg(F.round(exact_mean(col), places).alias("_mean_out")))
-
-
 def null_rate_anomalies(health: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS) -> DataFrame:
     """Cells whose latest-day null rate deviates by |z| >= 2 from their baseline.
 
@@ -107,13 +99,11 @@ def null_rate_anomalies(health: DataFrame, as_of, min_days: int = MIN_BASELINE_D
     """
     s = _scored_latest_null_rate(health, as_of, min_days)
     s = s.filter(F.abs(F.col("_z")) >= 2)
-    s = s.join(_rounded_mean(health, ["cell_tower_id"], "null_rate_duration", as_of, 4),
-               "cell_tower_id", "left")
     az = F.abs(F.col("_z"))
     return (s.select(
                 "event_date", "cell_tower_id",
                 F.col("null_rate_duration").alias("observed_null_rate"),
-                F.col("_mean_out").alias("baseline_mean"),
+                F.round("mean_null_rate", 4).alias("baseline_mean"),
                 F.round("stddev_null_rate", 4).alias("baseline_stddev"),
                 F.round("_z", 2).alias("z_score"),
                 F.when(az >= 5, "P1").when(az >= 3, "P2").otherwise("P3").alias("severity"),
@@ -156,12 +146,11 @@ def call_setup_anomalies(kpi_gold: DataFrame, as_of, min_days: int = MIN_BASELIN
     s = (latest.join(base, keys, "inner")
                .withColumn("_z", _z("avg_call_setup_success_rate", "mean_cssr", "stddev_cssr"))
                .filter(F.col("_z").isNotNull() & (F.col("_z") <= -2)))
-    s = s.join(_rounded_mean(kpi_gold, keys, "avg_call_setup_success_rate", as_of, 4), keys, "left")
     z = F.col("_z")
     return (s.select(
                 "event_date", "cell_id", "technology",
                 F.col("avg_call_setup_success_rate").alias("observed_cssr"),
-                F.col("_mean_out").alias("baseline_mean"),
+                F.round("mean_cssr", 4).alias("baseline_mean"),
                 F.round(z, 2).alias("z_score"),
                 F.when(z <= -5, "P1").when(z <= -3, "P2").otherwise("P3").alias("severity"),
                 "avg_dl_throughput_mbps", "peak_connected_users")

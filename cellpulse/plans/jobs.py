@@ -299,30 +299,32 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def _gold_lake(spark, source_dir):
+def _gold_refresh(spark, source_dir, table):
     from cellpulse.plans import refresh
     lake = _lake(spark, "gold")
-    refresh.refresh_silver_cdr(lake, raw.read_raw(spark, source_dir, raw.CDR), RUN_TIME)
-    refresh.refresh_silver_kpi(lake, raw.read_raw(spark, source_dir, raw.KPI))
-    return lake, refresh.refresh_gold(lake)
+    if table == refresh.GOLD_KPI:
+        refresh.refresh_silver_kpi(lake, raw.read_raw(spark, source_dir, raw.KPI))
+    else:
+        refresh.refresh_silver_cdr(lake, raw.read_raw(spark, source_dir, raw.CDR), RUN_TIME)
+    return refresh.refresh_gold(lake, [table])[table]
 
 
 def gold_network_health_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored daily network-health table after a full rebuild."""
+    """The stored daily network-health table after a full rebuild from stored silver."""
     from cellpulse.plans import refresh
-    return _gold_lake(spark, source_dir)[1][refresh.GOLD_HEALTH]
+    return _gold_refresh(spark, source_dir, refresh.GOLD_HEALTH)
 
 
 def gold_kpi_performance_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored daily KPI performance table after a full rebuild."""
+    """The stored daily KPI performance table after a full rebuild from stored silver."""
     from cellpulse.plans import refresh
-    return _gold_lake(spark, source_dir)[1][refresh.GOLD_KPI]
+    return _gold_refresh(spark, source_dir, refresh.GOLD_KPI)
 
 
 def gold_customer_experience_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored daily customer-experience table after a full rebuild."""
+    """The stored daily customer-experience table after a full rebuild from stored silver."""
     from cellpulse.plans import refresh
-    return _gold_lake(spark, source_dir)[1][refresh.GOLD_EXPERIENCE]
+    return _gold_refresh(spark, source_dir, refresh.GOLD_EXPERIENCE)
 
 
 def cluster_gold_by_cell(spark: SparkSession, source_dir: str) -> DataFrame:

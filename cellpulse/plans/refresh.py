@@ -94,18 +94,22 @@ def refresh_silver_kpi(lake: Lake, bronze: DataFrame, arrival: str = "landing_fi
     return _in_order(lake.read("silver", "kpi"), rows)
 
 
-def refresh_gold(lake: Lake) -> dict[str, DataFrame]:
-    """Rebuild the three gold tables in full from silver, laid out by cell within each day."""
+GOLD_TABLES = (GOLD_HEALTH, GOLD_KPI, GOLD_EXPERIENCE)
+
+
+def refresh_gold(lake: Lake, tables=GOLD_TABLES) -> dict[str, DataFrame]:
+    """Rebuild gold tables in full from silver, laid out by cell within each day."""
     s_cdr = lake.read("silver", "cdr")
     s_kpi = lake.read("silver", "kpi")
     built = {}
-    if s_cdr is not None:
+    if s_cdr is not None and GOLD_HEALTH in tables:
         built[GOLD_HEALTH] = rollups.daily_network_health(s_cdr)
         lake.overwrite(built[GOLD_HEALTH], "gold", GOLD_HEALTH,
                        partition_by=["event_date"], cluster_by=["cell_tower_id"])
+    if s_cdr is not None and GOLD_EXPERIENCE in tables:
         built[GOLD_EXPERIENCE] = rollups.customer_experience_daily(s_cdr)
         lake.overwrite(built[GOLD_EXPERIENCE], "gold", GOLD_EXPERIENCE)
-    if s_kpi is not None:
+    if s_kpi is not None and GOLD_KPI in tables:
         built[GOLD_KPI] = rollups.kpi_daily_performance(s_kpi)
         lake.overwrite(built[GOLD_KPI], "gold", GOLD_KPI,
                        partition_by=["event_date"], cluster_by=["cell_id", "technology"])
@@ -133,9 +137,9 @@ def backfill_report(lake: Lake, first: DataFrame, late: DataFrame, run_ts) -> Da
     whose gold call totals changed.
     """
     refresh_silver_cdr(lake, first, run_ts)
-    before = refresh_gold(lake)[GOLD_HEALTH].checkpoint()
+    before = refresh_gold(lake, [GOLD_HEALTH])[GOLD_HEALTH].checkpoint()
     refresh_silver_cdr(lake, late, run_ts)
-    after = refresh_gold(lake)[GOLD_HEALTH]
+    after = refresh_gold(lake, [GOLD_HEALTH])[GOLD_HEALTH]
     return changed_day_totals(before, after)
 
 
