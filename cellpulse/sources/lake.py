@@ -94,6 +94,9 @@ class Lake:
         reader = self.spark.read.option("mergeSchema", "true")
         if batches:
             reader = reader.option("recursiveFileLookup", "true")
+            known = self.stored_schema(layer, name)
+            if known is not None:
+                reader = self.spark.read.schema(known).option("recursiveFileLookup", "true")
         try:
             return reader.parquet(self.path(layer, name))
         except AnalysisException:
@@ -159,16 +162,42 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
 
+    def _schema_path(self, layer: str, name: str) -> str:
+        # A folder starting with '_' is skipped by Spark's file listing.
+        return f"{self.path(layer, name)}/_schema"
+
+    def stored_schema(self, layer: str, name: str) -> StructType | None:
+        """The recorded schema of a batch table (one small file), None when not recorded."""
+        import json
+
+        try:
+            lines = self.spark.read.text(self._schema_path(layer, name)).collect()
+        except AnalysisException:
+            return None
+        return StructType.fromJson(json.loads(lines[0][0])) if lines else None
+
     def append_batch(self, batch: DataFrame, layer: str, name: str, batch_id: int) -> None:
-        """Store a micro-batch once under its id; new columns widen, type changes fail."""
-        existing = self.read(layer, name, batches=True)
-        if existing is not None:
-            old = {f.name: f.dataType for f in existing.schema.fields}
-            for f in batch.schema.fields:
-                if f.name in old and old[f.name] != f.dataType:
-                    raise ValueError(
-                        f"column {f.name!r} of {layer}.{name} changes type from "
-                        f"{old[f.name].simpleString()} to {f.dataType.simpleString()}")
+        """Store a micro-batch once under its id; new columns widen, type changes fail.
+
+        The table's schema is kept in one small file and widened before the
+        batch is written, so neither appends nor reads have to merge the
+        footers of every stored file.
+        """
+        known = self.stored_schema(layer, name)
+        if known is None:
+            existing = self.read(layer, name, batches=True)
+            known = existing.schema if existing is not None else StructType([])
+        old = {f.name: f.dataType for f in known.fields}
+        for f in batch.schema.fields:
+            if f.name in old and old[f.name] != f.dataType:
+                raise ValueError(
+                    f"column {f.name!r} of {layer}.{name} changes type from "
+                    f"{old[f.name].simpleString()} to {f.dataType.simpleString()}")
+        added = [f for f in batch.schema.fields if f.name not in old]
+        if added or not known.fields:
+            widened = StructType(list(known.fields) + added)
+            (self.spark.createDataFrame([(widened.json(),)], "value string").coalesce(1)
+                 .write.mode("overwrite").text(self._schema_path(layer, name)))
         batch.write.mode("overwrite").parquet(f"{self.path(layer, name)}/batch_{int(batch_id):012d}")
 
     def append_new_rows(self, rows: DataFrame, layer: str, name: str,
