@@ -53,7 +53,7 @@ def _run_ts(run_ts) -> F.Column:
 
 
 def quarantine_rejects(lake: Lake, bronze: DataFrame, required, table: str,
-                       run_ts=None) -> int:
+                       run_ts=None, arrival: str = "landing_file") -> int:
     """Append distinct gate failures not yet quarantined; returns rows added.
 
     Quarantine keeps raw values, phone numbers included, for reprocessing; it
@@ -62,7 +62,8 @@ def quarantine_rejects(lake: Lake, bronze: DataFrame, required, table: str,
     stamp = {"quarantine_reason": F.lit(quality.QUARANTINE_REASON)}
     if run_ts is not None:
         stamp["quarantine_ts"] = _run_ts(run_ts)
-    return lake.append_new_rows(quality.rejected_rows(bronze, required), "quarantine", table, stamp)
+    return lake.append_new_rows(quality.rejected_rows(bronze, required), "quarantine", table, stamp,
+                                scope=arrival)
 
 
 def _in_order(stored: DataFrame, like: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def _in_order(stored: DataFrame, like: DataFrame) -> DataFrame:
 
 def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "landing_file") -> DataFrame:
     """Quarantine rejects, then upsert the gated, pseudonymised calls into ``silver.cdr``."""
-    quarantine_rejects(lake, bronze, quality.CDR_REQUIRED, "cdr", run_ts)
+    quarantine_rejects(lake, bronze, quality.CDR_REQUIRED, "cdr", run_ts, arrival)
     rows = tag_pii(silver.silver_cdr(bronze, arrival))
     lake.upsert(rows, "silver", "cdr", silver.CDR_KEY,
                 order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
@@ -86,7 +87,7 @@ def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "la
 
 def refresh_silver_kpi(lake: Lake, bronze: DataFrame, arrival: str = "landing_file") -> DataFrame:
     """Quarantine rejects, then upsert gated, rounded readings into ``silver.kpi``."""
-    quarantine_rejects(lake, bronze, quality.KPI_REQUIRED, "kpi")
+    quarantine_rejects(lake, bronze, quality.KPI_REQUIRED, "kpi", arrival=arrival)
     rows = silver.silver_kpi(bronze, arrival)
     lake.upsert(rows, "silver", "kpi", silver.KPI_KEY,
                 order=[F.col(arrival).desc_nulls_last(), F.col("technology").asc_nulls_last()]

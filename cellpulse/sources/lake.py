@@ -201,17 +201,23 @@ class Lake:
         batch.write.mode("overwrite").parquet(f"{self.path(layer, name)}/batch_{int(batch_id):012d}")
 
     def append_new_rows(self, rows: DataFrame, layer: str, name: str,
-                        stamp: dict[str, Column] | None = None) -> int:
+                        stamp: dict[str, Column] | None = None, scope: str | None = None) -> int:
         """Append the distinct ``rows`` not stored yet, plus ``stamp`` columns.
 
         Rows are compared on their own columns with NULLs equal, so a rerun
-        adds nothing. Nothing is written when there is nothing new. Returns
-        the number of rows appended.
+        adds nothing. With ``scope`` (e.g. the landing-file column), only
+        stored rows sharing a scope value with the new rows are compared, so
+        the work follows the new rows rather than the whole stored table.
+        Nothing is written when there is nothing new. Returns rows appended.
         """
         new = rows.distinct()
         existing = self.read(layer, name)
         if existing is not None:
-            new = new.subtract(align(existing, rows.schema))
+            candidates = align(existing, rows.schema)
+            if scope is not None and scope in rows.columns:
+                scopes = new.select(scope).distinct()
+                candidates = candidates.join(scopes, candidates[scope].eqNullSafe(scopes[scope]), "left_semi")
+            new = new.subtract(candidates)
         new = new.checkpoint()
         if new.isEmpty():
             return 0
