@@ -76,22 +76,31 @@ def _in_order(stored: DataFrame, like: DataFrame) -> DataFrame:
                          *[c for c in stored.columns if c not in set(like.columns)])
 
 
-def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "landing_file") -> DataFrame:
-    """Quarantine rejects, then upsert the gated, pseudonymised calls into ``silver.cdr``."""
+def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "landing_file",
+                       touched_days: list | None = None) -> DataFrame:
+    """Quarantine rejects, then upsert the gated, pseudonymised calls into ``silver.cdr``.
+
+    The event days rewritten are appended to ``touched_days`` when given.
+    """
     quarantine_rejects(lake, bronze, quality.CDR_REQUIRED, "cdr", run_ts, arrival)
     rows = tag_pii(silver.silver_cdr(bronze, arrival))
-    lake.upsert(rows, "silver", "cdr", silver.CDR_KEY,
-                order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
+    days = lake.upsert(rows, "silver", "cdr", silver.CDR_KEY,
+                       order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
+    if touched_days is not None:
+        touched_days.extend(days)
     return _in_order(lake.read("silver", "cdr"), rows)
 
 
-def refresh_silver_kpi(lake: Lake, bronze: DataFrame, arrival: str = "landing_file") -> DataFrame:
+def refresh_silver_kpi(lake: Lake, bronze: DataFrame, arrival: str = "landing_file",
+                       touched_days: list | None = None) -> DataFrame:
     """Quarantine rejects, then upsert gated, rounded readings into ``silver.kpi``."""
     quarantine_rejects(lake, bronze, quality.KPI_REQUIRED, "kpi", arrival=arrival)
     rows = silver.silver_kpi(bronze, arrival)
-    lake.upsert(rows, "silver", "kpi", silver.KPI_KEY,
-                order=[F.col(arrival).desc_nulls_last(), F.col("technology").asc_nulls_last()]
-                + _tie_breakers(rows, [*silver.KPI_KEY, arrival, "technology"]))
+    days = lake.upsert(rows, "silver", "kpi", silver.KPI_KEY,
+                       order=[F.col(arrival).desc_nulls_last(), F.col("technology").asc_nulls_last()]
+                       + _tie_breakers(rows, [*silver.KPI_KEY, arrival, "technology"]))
+    if touched_days is not None:
+        touched_days.extend(days)
     return _in_order(lake.read("silver", "kpi"), rows)
 
 
@@ -109,7 +118,7 @@ def refresh_gold(lake: Lake, tables=GOLD_TABLES) -> dict[str, DataFrame]:
                        partition_by=["event_date"], cluster_by=["cell_tower_id"])
     if s_cdr is not None and GOLD_EXPERIENCE in tables:
         built[GOLD_EXPERIENCE] = rollups.customer_experience_daily(s_cdr)
-        lake.overwrite(built[GOLD_EXPERIENCE], "gold", GOLD_EXPERIENCE)
+        lake.overwrite(built[GOLD_EXPERIENCE], "gold", GOLD_EXPERIENCE, partition_by=["event_date"])
     if s_kpi is not None and GOLD_KPI in tables:
         built[GOLD_KPI] = rollups.kpi_daily_performance(s_kpi)
         lake.overwrite(built[GOLD_KPI], "gold", GOLD_KPI,
@@ -117,6 +126,39 @@ def refresh_gold(lake: Lake, tables=GOLD_TABLES) -> dict[str, DataFrame]:
     return {name: _in_order(lake.read("gold", name), df) for name, df in built.items()}
 
 
+def _days_filter(days):
+    listed = [d for d in days if d is not None]
+    cond = F.col("event_date").isin(listed) if listed else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col("event_date").isNull()
+    return cond
+
+
+def refresh_gold_days(lake: Lake, cdr_days, kpi_days) -> None:
+    """Recompute gold only for the event days a silver merge rewrote.
+
+    Every gold table is keyed by day, so a day's rows depend only on that
+    day's silver rows: reading those days (partition pruning) and replacing
+    those gold days gives the same tables as a full rebuild, at the cost of
+    the new data instead of the whole history.
+    """
+    missing = [t for t in GOLD_TABLES if lake.read("gold", t) is None]
+    if missing:
+        refresh_gold(lake, missing)
+    if cdr_days and GOLD_HEALTH not in missing:
+        s_cdr = lake.read("silver", "cdr").filter(_days_filter(cdr_days))
+        lake.replace_days(rollups.daily_network_health(s_cdr).checkpoint(), "gold", GOLD_HEALTH,
+                          cdr_days, cluster_by=["cell_tower_id"])
+    if cdr_days and GOLD_EXPERIENCE not in missing:
+        s_cdr = lake.read("silver", "cdr").filter(_days_filter(cdr_days))
+        lake.replace_days(rollups.customer_experience_daily(s_cdr).checkpoint(), "gold", GOLD_EXPERIENCE,
+                          cdr_days)
+    if kpi_days and GOLD_KPI not in missing:
+        s_kpi = lake.read("silver", "kpi").filter(_days_filter(kpi_days))
+        lake.replace_days(rollups.kpi_daily_performance(s_kpi).checkpoint(), "gold", GOLD_KPI,
+                          kpi_days, cluster_by=["cell_id", "technology"])
+
+
 def cluster_health_by_cell(lake: Lake, health: DataFrame) -> DataFrame:
     """Store the health table by day with each day's files in cell order; read it back."""
     lake.overwrite(health, "gold", GOLD_HEALTH, partition_by=["event_date"], cluster_by=["cell_tower_id"])
@@ -166,14 +208,18 @@ def merge_new_bronze(lake: Lake, feed: str, merge) -> int:
 def run_daily_refresh(spark: SparkSession, lake: Lake, landing_root: str, run_date, run_ts) -> DataFrame:
     """The whole daily job: six bronze feeds, two silver tables, three gold tables.
 
-    Silver merges only the bronze micro-batches it has not merged before, so a
-    run reads the new data, not the whole bronze history; gold is rebuilt from
-    silver in full. Returns one row per table written with its row count.
+    Silver merges only the bronze micro-batches it has not merged before, and
+    gold recomputes only the days that merge rewrote, so a run costs the new
+    data rather than the whole history. Returns one row per table written with
+    its row count.
     """
     ingest.ingest_all(spark, lake, landing_root, run_date)
-    merge_new_bronze(lake, "cdr", lambda rows: refresh_silver_cdr(lake, rows, run_ts, arrival="source_file"))
-    merge_new_bronze(lake, "kpi", lambda rows: refresh_silver_kpi(lake, rows, arrival="source_file"))
-    refresh_gold(lake)
+    cdr_days, kpi_days = [], []
+    merge_new_bronze(lake, "cdr", lambda rows: refresh_silver_cdr(
+        lake, rows, run_ts, arrival="source_file", touched_days=cdr_days))
+    merge_new_bronze(lake, "kpi", lambda rows: refresh_silver_kpi(
+        lake, rows, arrival="source_file", touched_days=kpi_days))
+    refresh_gold_days(lake, cdr_days, kpi_days)
     return layer_counts(spark, lake)
 
 

@@ -226,8 +226,8 @@ class Lake:
         return new.count()
 
     def upsert(self, source: DataFrame, layer: str, name: str, keys, day: str = "event_date",
-               order: list[Column] | None = None, cluster_by=None) -> None:
-        """Merge ``source`` into a table stored by ``day`` on ``keys``.
+               order: list[Column] | None = None, cluster_by=None) -> list:
+        """Merge ``source`` into a table stored by ``day`` on ``keys``; returns the days rewritten.
 
         A matched key is replaced in every column (its day may change), a new
         key is inserted, other rows stay. Only the affected days are rewritten;
@@ -235,12 +235,11 @@ class Lake:
         version under that order wins instead of the source.
         """
         keys = list(keys)
-        path = self.path(layer, name)
         src = source.checkpoint()
         target = self.read(layer, name)
         if target is None:
             self.overwrite(src, layer, name, partition_by=[day], cluster_by=cluster_by)
-            return
+            return [r[0] for r in src.select(day).distinct().collect()]
         src_keys = src.select(*keys).distinct()
         matched_days = target.join(src_keys, keys, "left_semi").select(day)
         affected = src.select(day).unionByName(matched_days).distinct()
@@ -250,22 +249,32 @@ class Lake:
                 src, allowMissingColumns=True)
         else:
             merged = latest_per_key(in_affected.unionByName(src, allowMissingColumns=True), keys, order)
-        merged = merged.checkpoint()
-        present = merged.select(day).distinct()
-        # Collected before the write, which changes what ``target`` reads. The
-        # days to empty are few (bounded by the calendar), not data rows.
-        emptied = [r[0] for r in affected.join(
-            present, affected[day].eqNullSafe(present[day]), "left_anti").collect()]
-        layout = merged
+        # Collected before the write, which changes what ``target`` reads. Days
+        # are bounded by the calendar, not by the data.
+        days = [r[0] for r in affected.collect()]
+        self.replace_days(merged.checkpoint(), layer, name, days, day,
+                          cluster_by=cluster_by, balance_by=keys)
+        return days
+
+    def replace_days(self, rows: DataFrame, layer: str, name: str, days, day: str = "event_date",
+                     cluster_by=None, balance_by=None) -> None:
+        """Replace the given days of a table stored by ``day`` with ``rows``.
+
+        Days present in ``rows`` are overwritten (dynamic partition overwrite);
+        listed days without rows are emptied. ``rows`` must not be a lazy read
+        of the same table (checkpoint it first).
+        """
+        path = self.path(layer, name)
+        present = {r[0] for r in rows.select(day).distinct().collect()}
+        keys = [day] + list(cluster_by or balance_by or [])
+        layout = rows.repartitionByRange(*keys)
         if cluster_by:
-            k = [day] + list(cluster_by)
-            layout = merged.repartitionByRange(*k).sortWithinPartitions(*k)
-        else:
-            layout = merged.repartitionByRange(day, *keys)
+            layout = layout.sortWithinPartitions(*keys)
         (layout.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(day).parquet(path))
+        emptied = [d for d in days if d not in present]
         if emptied:
-            empty = self.spark.createDataFrame([], merged.drop(day).schema)
+            empty = self.spark.createDataFrame([], rows.drop(day).schema)
             for d in emptied:
                 empty.write.mode("overwrite").parquet(f"{path}/{_day_folder(d, day)}")
 

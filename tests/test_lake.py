@@ -137,3 +137,25 @@ def test_alert_history_records_fire_and_rearms(spark, lake):
     assert alerts.evaluate_alert(spark, lake, p1, "2025-03-31T20:00:00Z").collect()[0]["fires"] is False
     assert alerts.evaluate_alert(spark, lake, p1, "2025-04-01T08:30:00Z").collect()[0]["fires"] is True
     assert lake.read("alerts", "history").count() == 2
+
+
+def test_gold_by_touched_days_equals_full_rebuild(spark, sf0001):
+    cut = {"cdr": "landing/cdr/2025-03-20", "kpi": "landing/kpi/2025-03-20"}
+    cdr = raw.read_raw(spark, sf0001, raw.CDR)
+    kpi = raw.read_raw(spark, sf0001, raw.KPI)
+    inc = Lake(spark, new_run_root(spark, "incremental"))
+    for first in (True, False):
+        cdr_part = (F.col("landing_file") < cut["cdr"]) if first else (F.col("landing_file") >= cut["cdr"])
+        kpi_part = (F.col("landing_file") < cut["kpi"]) if first else (F.col("landing_file") >= cut["kpi"])
+        cdr_days, kpi_days = [], []
+        refresh.refresh_silver_cdr(inc, cdr.filter(cdr_part), "2025-03-31T06:00:00Z", touched_days=cdr_days)
+        refresh.refresh_silver_kpi(inc, kpi.filter(kpi_part), touched_days=kpi_days)
+        refresh.refresh_gold_days(inc, cdr_days, kpi_days)
+    full = Lake(spark, new_run_root(spark, "full"))
+    refresh.refresh_silver_cdr(full, cdr, "2025-03-31T06:00:00Z")
+    refresh.refresh_silver_kpi(full, kpi)
+    want = refresh.refresh_gold(full)
+    for name in refresh.GOLD_TABLES:
+        cols = want[name].columns
+        got = sorted(map(tuple, inc.read("gold", name).select(*cols).collect()), key=str)
+        assert got == sorted(map(tuple, want[name].collect()), key=str), name
