@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs in ``jobs`` return.
+"""Expected results as SQL (DuckDB dialect): what the jobs in ``jobs`` return.
 
 Each constant reads the raw tables registered as views under their own names
 and computes the same result as the job of the same name, written

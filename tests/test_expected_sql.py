@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from cellpulse.plans import jobs, reference_sql
+from cellpulse.plans import jobs, expected_sql
 from tests.conftest import assert_same_rows
 
 TABLES = ("cdr_records", "kpi_readings", "snmp_traps", "subscribers", "noc_notes", "call_transcripts",
@@ -23,10 +23,10 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLE_SQL))
-def test_job_matches_reference_sql(spark, data_root, folder_name, name):
+@pytest.mark.parametrize("name", sorted(expected_sql.ORACLE_SQL))
+def test_job_matches_expected_sql(spark, data_root, folder_name, name):
     folder = os.path.join(data_root, folder_name)
-    sql = reference_sql.ORACLE_SQL[name]
+    sql = expected_sql.ORACLE_SQL[name]
     df = getattr(jobs, name)(spark, folder)
     con = _duck(folder)
     rel = con.execute(sql)
