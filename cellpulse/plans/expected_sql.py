@@ -336,6 +336,82 @@ SELECT path, CAST(content AS VARCHAR) AS raw_text, regexp_extract(path, '([^/]+)
   length AS file_size_bytes
 FROM call_transcripts"""
 
+ALERT_DECISION_SQL = f"""
+WITH p1 AS ({P1_CELL_COUNT_SQL})
+SELECT p1_count, p1_count > 0 AS fires,
+  CASE WHEN p1_count > 0 THEN '[TELECOM P1] CDR Null Rate Anomaly Detected' END AS subject
+FROM p1"""
+
+DASHBOARD_REFRESH_SQL = f"""
+SELECT 'network_health_trend' AS dataset, count(*)::BIGINT AS rows FROM ({NETWORK_HEALTH_TREND_SQL})
+UNION ALL SELECT 'top_cells_null_rate', count(*)::BIGINT FROM ({TOP_CELLS_NULL_RATE_SQL})
+UNION ALL SELECT 'anomaly_feed', count(*)::BIGINT FROM ({ANOMALY_FEED_SQL})
+UNION ALL SELECT 'kpi_trend', count(*)::BIGINT FROM ({KPI_TREND_SQL})"""
+
+# Anomaly requests: a body is valid JSON when, trimmed, it parses as an object.
+REQUESTS_CTE = """
+req AS (
+  SELECT request_id, trim(body, ' \t\n\r') AS b FROM anomaly_requests),
+parsed AS (
+  SELECT request_id, b,
+    coalesce(json_valid(b) AND json_type(b) = 'OBJECT', false) AS ok
+  FROM req),
+checked AS (
+  SELECT request_id, b, ok,
+    CASE WHEN ok THEN list_filter(['cell_id', 'metric', 'value', 'date'],
+                                  lambda k: NOT list_contains(json_keys(b), k)) END AS missing_keys
+  FROM parsed),
+validated AS (
+  SELECT request_id,
+    ok AND len(missing_keys) = 0 AS valid,
+    CASE WHEN NOT ok THEN 'Request body must be valid JSON'
+         WHEN len(missing_keys) > 0 THEN 'Missing required fields: [' ||
+              array_to_string(list_transform(missing_keys, lambda k: chr(39) || k || chr(39)), ', ') || ']' END AS error,
+    missing_keys,
+    CASE WHEN ok THEN json_extract_string(b, '$.cell_id') END AS cell_id,
+    CASE WHEN ok THEN json_extract_string(b, '$.metric') END AS metric,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(b, '$.value') AS DOUBLE) END AS value,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(b, '$.z_score') AS DOUBLE) END AS z_score,
+    CASE WHEN ok THEN json_extract_string(b, '$.date') END AS date,
+    CASE WHEN ok THEN (CASE WHEN list_contains(json_keys(b), 'severity')
+                            THEN json_extract_string(b, '$.severity') ELSE 'P1' END) END AS severity
+  FROM checked),
+valid_requests AS (SELECT * FROM validated WHERE valid)"""
+
+VALIDATE_ANOMALY_REQUESTS_SQL = f"WITH {REQUESTS_CTE} SELECT * FROM validated"
+
+ANOMALY_CONTEXT_SQL = f"""
+WITH {HEALTH_CTE}, {REQUESTS_CTE}
+SELECT r.request_id, r.cell_id, r.date, h.total_calls, h.congestion_drops, h.drop_rate_pct,
+  h.avg_duration_sec, h.null_rate_duration, h.roaming_calls, h.avg_data_volume_mb,
+  CASE WHEN h.cell_tower_id IS NULL
+       THEN 'No data found for ' || coalesce(r.cell_id, 'None') || ' on ' || coalesce(r.date, 'None') END AS error
+FROM valid_requests r LEFT JOIN health h
+  ON h.cell_tower_id = r.cell_id
+ AND regexp_matches(r.date, '^\d{{4}}-\d{{2}}-\d{{2}}$') AND h.event_date = TRY_CAST(r.date AS DATE)"""
+
+CDR_CELL_TREND_SQL = f"""
+WITH {HEALTH_CTE}, {REQUESTS_CTE},
+cells AS (SELECT DISTINCT cell_id FROM valid_requests WHERE cell_id IS NOT NULL),
+ranked AS (
+  SELECT h.cell_tower_id AS cell_id,
+    CAST(row_number() OVER (PARTITION BY h.cell_tower_id ORDER BY h.event_date DESC NULLS LAST) AS INTEGER) AS rank,
+    h.event_date, h.total_calls, h.drop_rate_pct, h.null_rate_duration, h.avg_duration_sec
+  FROM health h JOIN cells c ON h.cell_tower_id = c.cell_id)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+KPI_CELL_TREND_SQL = f"""
+WITH {KPI_GOLD_CTE}, {REQUESTS_CTE},
+cells AS (SELECT DISTINCT cell_id FROM valid_requests WHERE cell_id IS NOT NULL),
+ranked AS (
+  SELECT g.cell_id,
+    CAST(row_number() OVER (PARTITION BY g.cell_id
+                            ORDER BY g.event_date DESC NULLS LAST, g.technology ASC NULLS LAST) AS INTEGER) AS rank,
+    g.event_date, g.technology, g.avg_call_setup_success_rate, g.avg_handover_success_rate,
+    g.avg_dl_throughput_mbps
+  FROM kpi_gold g JOIN cells c ON g.cell_id = c.cell_id)
+SELECT * FROM ranked WHERE rank <= 5"""
+
 # Oracle SQL per registered query name.
 ORACLE_SQL = {
     "cdr_quality_gate": CDR_QUALITY_GATE_SQL,
@@ -373,4 +449,10 @@ ORACLE_SQL = {
     "layer_row_counts": LAYER_ROW_COUNTS_SQL,
     "silver_invariant_checks": SILVER_INVARIANT_CHECKS_SQL,
     "derive_time_parts": KPI_TIME_PARTS_SQL,
+    "alert_decision": ALERT_DECISION_SQL,
+    "dashboard_refresh": DASHBOARD_REFRESH_SQL,
+    "validate_anomaly_requests": VALIDATE_ANOMALY_REQUESTS_SQL,
+    "anomaly_context": ANOMALY_CONTEXT_SQL,
+    "cdr_cell_trend": CDR_CELL_TREND_SQL,
+    "kpi_cell_trend": KPI_CELL_TREND_SQL,
 }

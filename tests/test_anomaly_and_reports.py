@@ -127,3 +127,12 @@ def test_requests_from_anomalies_validate(spark):
     ctx = triage.anomaly_context(triage.valid_requests(
         triage.validate_requests(req.withColumn("request_id", F.lit(1).cast("long")))), h).collect()[0]
     assert ctx["error"] is None and ctx["null_rate_duration"] == 0.08
+
+
+@pytest.mark.parametrize("as_of", ["2025-03-20", "2025-03-30", "2025-04-02"])
+def test_p1_count_equals_p1_rows(spark, sf001, as_of):
+    from cellpulse.plans import jobs
+    health = jobs.gold_network_health(spark, sf001)
+    scored = anomaly.null_rate_anomalies(health, as_of)
+    p1_rows = scored.filter("severity = 'P1'").count()
+    assert anomaly.p1_cell_count(health, as_of).collect()[0]["p1_count"] == p1_rows
