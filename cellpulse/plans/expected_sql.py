@@ -388,7 +388,7 @@ SELECT r.request_id, r.cell_id, r.date, h.total_calls, h.congestion_drops, h.dro
        THEN 'No data found for ' || coalesce(r.cell_id, 'None') || ' on ' || coalesce(r.date, 'None') END AS error
 FROM valid_requests r LEFT JOIN health h
   ON h.cell_tower_id = r.cell_id
- AND regexp_matches(r.date, '^\d{{4}}-\d{{2}}-\d{{2}}$') AND h.event_date = TRY_CAST(r.date AS DATE)"""
+ AND regexp_matches(r.date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND h.event_date = TRY_CAST(r.date AS DATE)"""
 
 CDR_CELL_TREND_SQL = f"""
 WITH {HEALTH_CTE}, {REQUESTS_CTE},

@@ -9,10 +9,14 @@ report jobs its report date; both can be overridden.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellpulse.operators import anomaly, cleaning, quality, reports, rollups
-from cellpulse.plans import silver
+from cellpulse.operators import anomaly, cleaning, documents, incidents, quality, reports, rollups, triage
+from cellpulse.plans import alerts, dashboard, refresh, silver
+from cellpulse.plans import incidents as incident_plan
+from cellpulse.plans import triage as triage_plan
 from cellpulse.sources import raw
+from cellpulse.sources.lake import Lake, new_run_root, shared_dir
 
 # Scoring date of the detectors: the last event day of the March 2025 extract.
 SCORING_DATE = "2025-03-30"
@@ -35,14 +39,12 @@ def _health(spark, source_dir) -> DataFrame:
     checkpoint in the shared folder keeps the silver dedup from running again
     for each read. The table is small: one row per day and cell.
     """
-    from cellpulse.sources.lake import shared_dir
     shared_dir(spark)
     return rollups.daily_network_health(_silver_cdr(spark, source_dir)).checkpoint()
 
 
 def _kpi_gold(spark, source_dir) -> DataFrame:
     """The daily KPI table, computed once and checkpointed (one row per day, cell and technology)."""
-    from cellpulse.sources.lake import shared_dir
     shared_dir(spark)
     return rollups.kpi_daily_performance(_silver_kpi(spark, source_dir)).checkpoint()
 
@@ -230,27 +232,23 @@ ALERT_TIME = "2025-03-31T08:30:00Z"
 
 
 def _lake(spark, name):
-    from cellpulse.sources.lake import Lake, new_run_root
     return Lake(spark, new_run_root(spark, name))
 
 
 def silver_cdr_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine, pseudonymise, dedup and upsert the call records; the stored silver table."""
-    from cellpulse.plans import refresh
     lake = _lake(spark, "silver-cdr")
     return refresh.refresh_silver_cdr(lake, raw.read_raw(spark, source_dir, raw.CDR), RUN_TIME)
 
 
 def silver_kpi_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine, round, dedup and upsert the KPI readings; the stored silver table."""
-    from cellpulse.plans import refresh
     lake = _lake(spark, "silver-kpi")
     return refresh.refresh_silver_kpi(lake, raw.read_raw(spark, source_dir, raw.KPI))
 
 
 def quarantine_cdr_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine after two runs over the same input: distinct rejects stored once."""
-    from cellpulse.plans import refresh
     lake = _lake(spark, "quarantine-cdr")
     cdr = raw.read_raw(spark, source_dir, raw.CDR)
     refresh.quarantine_rejects(lake, cdr, quality.CDR_REQUIRED, "cdr", RUN_TIME)
@@ -260,7 +258,6 @@ def quarantine_cdr_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_kpi_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """KPI quarantine after two runs over the same input."""
-    from cellpulse.plans import refresh
     lake = _lake(spark, "quarantine-kpi")
     kpi = raw.read_raw(spark, source_dir, raw.KPI)
     refresh.quarantine_rejects(lake, kpi, quality.KPI_REQUIRED, "kpi")
@@ -270,7 +267,6 @@ def quarantine_kpi_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tag_pii_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tags of the stored silver call table, read back from storage."""
-    from cellpulse.plans import refresh
     return refresh.column_tags(silver_cdr_refresh(spark, source_dir))
 
 
@@ -282,7 +278,6 @@ def silver_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Call-record rows at each layer: bronze, passed, quarantined, silver, gold."""
-    from pyspark.sql import functions as F
     bronze = raw.read_raw(spark, source_dir, raw.CDR)
     s = silver.silver_cdr(bronze)
     stages = [
@@ -300,7 +295,6 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _gold_refresh(spark, source_dir, table):
-    from cellpulse.plans import refresh
     lake = _lake(spark, "gold")
     if table == refresh.GOLD_KPI:
         refresh.refresh_silver_kpi(lake, raw.read_raw(spark, source_dir, raw.KPI))
@@ -311,32 +305,27 @@ def _gold_refresh(spark, source_dir, table):
 
 def gold_network_health_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored daily network-health table after a full rebuild from stored silver."""
-    from cellpulse.plans import refresh
     return _gold_refresh(spark, source_dir, refresh.GOLD_HEALTH)
 
 
 def gold_kpi_performance_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored daily KPI performance table after a full rebuild from stored silver."""
-    from cellpulse.plans import refresh
     return _gold_refresh(spark, source_dir, refresh.GOLD_KPI)
 
 
 def gold_customer_experience_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored daily customer-experience table after a full rebuild from stored silver."""
-    from cellpulse.plans import refresh
     return _gold_refresh(spark, source_dir, refresh.GOLD_EXPERIENCE)
 
 
 def cluster_gold_by_cell(spark: SparkSession, source_dir: str) -> DataFrame:
     """The health table stored by day with rows in cell order, read back."""
-    from cellpulse.plans import refresh
     lake = _lake(spark, "cluster")
     return refresh.cluster_health_by_cell(lake, _health(spark, source_dir))
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
     """Write the four dashboard datasets; (dataset, rows)."""
-    from cellpulse.plans import dashboard
     lake = _lake(spark, "dashboard")
     return dashboard.refresh_dashboard(spark, lake, _health(spark, source_dir),
                                        _kpi_gold(spark, source_dir), as_of)
@@ -345,7 +334,6 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: str = REPORT_
 def alert_decision(spark: SparkSession, source_dir: str, as_of: str = SCORING_DATE,
                    now: str = ALERT_TIME) -> DataFrame:
     """Whether the daily P1 alert fires now, with an empty alert history."""
-    from cellpulse.plans import alerts
     lake = _lake(spark, "alerts")
     return alerts.evaluate_alert(spark, lake, p1_cell_count(spark, source_dir, as_of), now)
 
@@ -358,7 +346,6 @@ SEARCH_KEYWORDS = ("congestion", "Fibre cut", "CELL_000087", "")
 
 def parse_noc_notes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decoded notes with file name, folder date, incident id and headers."""
-    from cellpulse.operators import documents
     notes = raw.read_raw(spark, source_dir, raw.NOTES)
     return documents.parse_noc_notes(notes).select(
         "path", "raw_text", "file_name", "file_date", "incident_id", "engineer", "region", "devices")
@@ -366,7 +353,6 @@ def parse_noc_notes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decoded transcripts with file name, folder date, call id and size."""
-    from cellpulse.operators import documents
     files = raw.read_raw(spark, source_dir, raw.TRANSCRIPTS)
     return documents.parse_transcripts(files).select(
         "path", "raw_text", "file_name", "file_date", "call_id", "file_size_bytes")
@@ -374,13 +360,11 @@ def parse_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def note_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first five notes by date with a 150-character preview."""
-    from cellpulse.operators import documents
     return documents.note_preview(parse_noc_notes(spark, source_dir))
 
 
 def transcript_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first five transcripts by date with a 200-character preview."""
-    from cellpulse.operators import documents
     return documents.transcript_preview(parse_transcripts(spark, source_dir))
 
 
@@ -390,13 +374,11 @@ def sample_subscriber_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _notes(spark, source_dir):
-    from cellpulse.operators import documents
     return documents.searchable_notes(raw.read_raw(spark, source_dir, raw.NOTES))
 
 
 def search_noc_notes(spark: SparkSession, source_dir: str, keywords=SEARCH_KEYWORDS) -> DataFrame:
     """The first three notes containing each keyword, case-insensitively."""
-    from cellpulse.operators import documents
     kw = spark.createDataFrame([(k,) for k in keywords], "keyword string")
     return documents.search_notes(_notes(spark, source_dir), kw)
 
@@ -404,44 +386,37 @@ def search_noc_notes(spark: SparkSession, source_dir: str, keywords=SEARCH_KEYWO
 # -- triage -------------------------------------------------------------------
 
 def _valid(spark, source_dir):
-    from cellpulse.operators import triage
     return triage.valid_requests(validate_anomaly_requests(spark, source_dir))
 
 
 def validate_anomaly_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated anomaly events with typed fields."""
-    from cellpulse.operators import triage
     return triage.validate_requests(raw.read_raw(spark, source_dir, raw.REQUESTS))
 
 
 def anomaly_context(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each valid request's cell-day health row, or an error."""
-    from cellpulse.operators import triage
     return triage.anomaly_context(_valid(spark, source_dir), _health(spark, source_dir))
 
 
 def cdr_cell_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest five health rows of each requested cell."""
-    from cellpulse.operators import triage
     return triage.cdr_cell_trend(_valid(spark, source_dir), _health(spark, source_dir))
 
 
 def kpi_cell_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest five KPI rows of each requested cell."""
-    from cellpulse.operators import triage
     return triage.kpi_cell_trend(_valid(spark, source_dir), _kpi_gold(spark, source_dir))
 
 
 def triage_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Context, trends and notes for every valid request, with an evidence count."""
-    from cellpulse.operators import triage
     return triage.triage_evidence(_valid(spark, source_dir), _health(spark, source_dir),
                                   _kpi_gold(spark, source_dir), _notes(spark, source_dir))
 
 
 def triage_batch(spark: SparkSession, source_dir: str, as_of: str = SCORING_DATE) -> DataFrame:
     """Detection through stored evidence in one job."""
-    from cellpulse.plans import triage as triage_plan
     lake = _lake(spark, "triage")
     return triage_plan.run_triage_batch(lake, _health(spark, source_dir), _kpi_gold(spark, source_dir),
                                         _notes(spark, source_dir), as_of)
@@ -449,7 +424,6 @@ def triage_batch(spark: SparkSession, source_dir: str, as_of: str = SCORING_DATE
 
 def render_incident_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """A Markdown report per finding."""
-    from cellpulse.operators import incidents
     findings = raw.read_raw(spark, source_dir, raw.FINDINGS)
     return incidents.render_incident_reports(findings).select(
         "finding_id", "incident_id", "file_name", "report")
@@ -457,8 +431,6 @@ def render_incident_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_incident_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and export the reports twice (a retry), returning receipts of the second write."""
-    from cellpulse.operators import incidents
-    from cellpulse.plans import incidents as incident_plan
     lake = _lake(spark, "incidents")
     rendered = incidents.render_incident_reports(raw.read_raw(spark, source_dir, raw.FINDINGS))
     export_root = f"{lake.root}/export"

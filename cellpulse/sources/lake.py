@@ -320,8 +320,9 @@ __all__ = ["Lake", "align", "export_text_files", "local_path", "new_run_root", "
 
 
 def folder_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a folder exists, asked of the Hadoop file system that serves ``uri``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    """Whether a path exists (an empty folder counts); only the listing is touched."""
+    try:
+        spark.read.format("binaryFile").load(uri).select("path")
+    except AnalysisException:
+        return False
+    return True
