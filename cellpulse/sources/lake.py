@@ -62,6 +62,13 @@ def _day_folder(day, column: str) -> str:
     return f"{column}={day}"
 
 
+def _stored_order(schema: StructType, partition_by) -> StructType:
+    """The schema as a partitioned read returns it: partition columns last."""
+    parts = list(partition_by or [])
+    fields = [f for f in schema.fields if f.name not in parts]
+    return StructType(fields + [schema[p] for p in parts])
+
+
 def align(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` with exactly the columns of ``schema``: missing ones NULL, types cast."""
     have = set(df.columns)
@@ -88,15 +95,15 @@ class Lake:
     def read(self, layer: str, name: str, batches: bool = False) -> DataFrame | None:
         """The table, or None when nothing is stored yet.
 
-        ``batches`` tables (bronze) are read file by file with merged schemas;
-        others are read with partition discovery.
+        Tables written here carry their schema in a small file, so reading
+        never merges the footers of every stored file. ``batches`` tables
+        (bronze) are read file by file; others with partition discovery.
         """
-        reader = self.spark.read.option("mergeSchema", "true")
+        known = self.stored_schema(layer, name)
+        reader = self.spark.read
+        reader = reader.schema(known) if known is not None else reader.option("mergeSchema", "true")
         if batches:
             reader = reader.option("recursiveFileLookup", "true")
-            known = self.stored_schema(layer, name)
-            if known is not None:
-                reader = self.spark.read.schema(known).option("recursiveFileLookup", "true")
         try:
             return reader.parquet(self.path(layer, name))
         except AnalysisException:
@@ -161,6 +168,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
+        self._save_schema(layer, name, _stored_order(df.schema, partition_by))
 
     def _schema_path(self, layer: str, name: str) -> str:
         # A folder starting with '_' is skipped by Spark's file listing.
@@ -176,6 +184,17 @@ class Lake:
             return None
         return StructType.fromJson(json.loads(lines[0][0])) if lines else None
 
+    def _save_schema(self, layer: str, name: str, schema: StructType) -> None:
+        (self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
+             .write.mode("overwrite").text(self._schema_path(layer, name)))
+
+    def _widened(self, layer: str, name: str, schema: StructType) -> StructType:
+        known = self.stored_schema(layer, name)
+        if known is None:
+            return schema
+        names = {f.name for f in known.fields}
+        return StructType(list(known.fields) + [f for f in schema.fields if f.name not in names])
+
     def append_batch(self, batch: DataFrame, layer: str, name: str, batch_id: int) -> None:
         """Store a micro-batch once under its id; new columns widen, type changes fail.
 
@@ -195,9 +214,7 @@ class Lake:
                     f"{old[f.name].simpleString()} to {f.dataType.simpleString()}")
         added = [f for f in batch.schema.fields if f.name not in old]
         if added or not known.fields:
-            widened = StructType(list(known.fields) + added)
-            (self.spark.createDataFrame([(widened.json(),)], "value string").coalesce(1)
-                 .write.mode("overwrite").text(self._schema_path(layer, name)))
+            self._save_schema(layer, name, StructType(list(known.fields) + added))
         batch.write.mode("overwrite").parquet(f"{self.path(layer, name)}/batch_{int(batch_id):012d}")
 
     def append_new_rows(self, rows: DataFrame, layer: str, name: str,
@@ -222,6 +239,7 @@ class Lake:
         if new.isEmpty():
             return 0
         out = new.withColumns(stamp or {})
+        self._save_schema(layer, name, self._widened(layer, name, out.schema))
         out.write.mode("append").parquet(self.path(layer, name))
         return new.count()
 
@@ -265,6 +283,7 @@ class Lake:
         of the same table (checkpoint it first).
         """
         path = self.path(layer, name)
+        self._save_schema(layer, name, self._widened(layer, name, _stored_order(rows.schema, [day])))
         present = {r[0] for r in rows.select(day).distinct().collect()}
         keys = [day] + list(cluster_by or balance_by or [])
         layout = rows.repartitionByRange(*keys)
