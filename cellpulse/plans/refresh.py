@@ -76,6 +76,23 @@ def _in_order(stored: DataFrame, like: DataFrame) -> DataFrame:
                          *[c for c in stored.columns if c not in set(like.columns)])
 
 
+class InvariantError(ValueError):
+    """A silver invariant failed; the run stops before anything is merged."""
+
+
+def check_silver_invariants(bronze: DataFrame, rows: DataFrame) -> None:
+    """Fail when this run's silver rows break the documented invariants.
+
+    Checked on the rows being merged (never more rows than the bronze rows
+    they come from; hashed numbers are 64 hex digits), so the cost follows
+    the run's data, not the whole table.
+    """
+    failed = quality.silver_invariants(bronze, rows).filter(~F.col("passed")).collect()
+    if failed:
+        detail = ", ".join(f"{r['check_name']}={r['failing_rows']}" for r in failed)
+        raise InvariantError(f"silver invariants failed: {detail}")
+
+
 def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "landing_file",
                        touched_days: list | None = None) -> DataFrame:
     """Quarantine rejects, then upsert the gated, pseudonymised calls into ``silver.cdr``.
@@ -83,8 +100,9 @@ def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "la
     The event days rewritten are appended to ``touched_days`` when given.
     """
     quarantine_rejects(lake, bronze, quality.CDR_REQUIRED, "cdr", run_ts, arrival)
-    rows = tag_pii(silver.silver_cdr(bronze, arrival))
-    days = lake.upsert(rows, "silver", "cdr", silver.CDR_KEY,
+    rows = tag_pii(silver.silver_cdr(bronze, arrival)).checkpoint()
+    check_silver_invariants(bronze, rows)
+    days = lake.upsert(rows, "silver", "cdr", silver.CDR_KEY, materialized=True,
                        order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
     if touched_days is not None:
         touched_days.extend(days)

@@ -244,16 +244,17 @@ class Lake:
         return new.count()
 
     def upsert(self, source: DataFrame, layer: str, name: str, keys, day: str = "event_date",
-               order: list[Column] | None = None, cluster_by=None) -> list:
+               order: list[Column] | None = None, cluster_by=None, materialized: bool = False) -> list:
         """Merge ``source`` into a table stored by ``day`` on ``keys``; returns the days rewritten.
 
         A matched key is replaced in every column (its day may change), a new
         key is inserted, other rows stay. Only the affected days are rewritten;
         a day whose last row moved away is emptied. With ``order``, the first
-        version under that order wins instead of the source.
+        version under that order wins instead of the source. ``materialized``
+        says the source is already checkpointed.
         """
         keys = list(keys)
-        src = source.checkpoint()
+        src = source if materialized else source.checkpoint()
         target = self.read(layer, name)
         if target is None:
             self.overwrite(src, layer, name, partition_by=[day], cluster_by=cluster_by)

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cellpulse.operators import quality
 from cellpulse.plans import refresh, silver
 from cellpulse.sources import raw
 from cellpulse.sources.lake import Lake, local_path, new_run_root
@@ -159,3 +160,15 @@ def test_gold_by_touched_days_equals_full_rebuild(spark, sf0001):
         cols = want[name].columns
         got = sorted(map(tuple, inc.read("gold", name).select(*cols).collect()), key=str)
         assert got == sorted(map(tuple, want[name].collect()), key=str), name
+
+
+def test_invariant_failure_stops_the_merge(spark):
+    bronze = spark.createDataFrame([("A",)], "cdr_id string")
+    # Made-up silver rows: one more row than bronze and a hash that is not 64 hex digits.
+    bad = spark.createDataFrame([("A", "xyz", None), ("B", "a" * 64, "b" * 64)],
+                                "cdr_id string, caller_msisdn_hashed string, callee_msisdn_hashed string")
+    with pytest.raises(refresh.InvariantError, match="caller_hash_is_64_hex=1"):
+        refresh.check_silver_invariants(bronze, bad)
+    checks = {r["check_name"]: r["failing_rows"] for r in quality.silver_invariants(bronze, bad).collect()}
+    assert checks == {"silver_not_larger_than_bronze": 1, "caller_hash_is_64_hex": 1,
+                      "callee_hash_is_64_hex_or_null": 0}
