@@ -55,17 +55,19 @@ def metric_baseline(daily: DataFrame, keys, metrics: dict[str, str], as_of,
     return rows.groupBy(*keys).agg(*aggs).filter(F.col("baseline_days") >= min_days)
 
 
-def null_rate_baseline(health: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS) -> DataFrame:
+def null_rate_baseline(health: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS,
+                       lookback_days: int | None = None) -> DataFrame:
     """Per cell: baseline days, mean/stddev of daily null rate and of daily calls."""
     return metric_baseline(health, ["cell_tower_id"],
                            {"null_rate_duration": "null_rate", "total_calls": "total_calls"},
-                           as_of, min_days)
+                           as_of, min_days, lookback_days)
 
 
-def call_setup_baseline(kpi_gold: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS) -> DataFrame:
+def call_setup_baseline(kpi_gold: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS,
+                        lookback_days: int | None = None) -> DataFrame:
     """Per cell and technology: baseline days, mean/stddev of daily call setup success."""
     return metric_baseline(kpi_gold, ["cell_id", "technology"],
-                           {"avg_call_setup_success_rate": "cssr"}, as_of, min_days)
+                           {"avg_call_setup_success_rate": "cssr"}, as_of, min_days, lookback_days)
 
 
 def latest_day(daily: DataFrame) -> DataFrame:
@@ -82,8 +84,9 @@ def _z(observed: str, mean: str, std: str) -> Column:
     return (F.col(observed) - F.col(mean)) / F.nullif(F.col(std), F.lit(0.0))
 
 
-def _scored_latest_null_rate(health: DataFrame, as_of, min_days: int) -> DataFrame:
-    base = null_rate_baseline(health, as_of, min_days)
+def _scored_latest_null_rate(health: DataFrame, as_of, min_days: int,
+                             lookback_days: int | None = None) -> DataFrame:
+    base = null_rate_baseline(health, as_of, min_days, lookback_days)
     latest = latest_day(health).select("event_date", "cell_tower_id", "null_rate_duration",
                                        "total_calls", "drop_rate_pct")
     return (latest.join(base, "cell_tower_id", "inner")
@@ -91,13 +94,15 @@ def _scored_latest_null_rate(health: DataFrame, as_of, min_days: int) -> DataFra
                   .filter(F.col("_z").isNotNull()))
 
 
-def null_rate_anomalies(health: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS) -> DataFrame:
+def null_rate_anomalies(health: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS,
+                        lookback_days: int | None = None) -> DataFrame:
     """Cells whose latest-day null rate deviates by |z| >= 2 from their baseline.
 
     Severity: P1 for |z| >= 5, P2 for >= 3, P3 otherwise. When ``as_of`` is the
     latest day it is excluded from its own baseline; a later ``as_of`` includes it.
+    ``lookback_days`` limits the baseline to a trailing window (all history by default).
     """
-    s = _scored_latest_null_rate(health, as_of, min_days)
+    s = _scored_latest_null_rate(health, as_of, min_days, lookback_days)
     s = s.filter(F.abs(F.col("_z")) >= 2)
     az = F.abs(F.col("_z"))
     return (s.select(
@@ -133,13 +138,14 @@ def alert_decision(p1: DataFrame, last_fired, now) -> DataFrame:
                      F.when(fires, F.lit(P1_SUBJECT)).alias("subject"))
 
 
-def call_setup_anomalies(kpi_gold: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS) -> DataFrame:
+def call_setup_anomalies(kpi_gold: DataFrame, as_of, min_days: int = MIN_BASELINE_DAYS,
+                         lookback_days: int | None = None) -> DataFrame:
     """Cell-technologies whose latest-day call setup success dropped by z <= -2.
 
     Severity: P1 for z <= -5, P2 for <= -3, P3 otherwise.
     """
     keys = ["cell_id", "technology"]
-    base = call_setup_baseline(kpi_gold, as_of, min_days)
+    base = call_setup_baseline(kpi_gold, as_of, min_days, lookback_days)
     latest = latest_day(kpi_gold.filter(F.col("event_date").isNotNull())).select(
         "event_date", "cell_id", "technology", "avg_call_setup_success_rate",
         "avg_dl_throughput_mbps", "peak_connected_users")

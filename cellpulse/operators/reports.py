@@ -98,13 +98,21 @@ def customer_experience_report(experience: DataFrame) -> DataFrame:
             .orderBy("event_date"))
 
 
-def highest_null_rate_days(health: DataFrame, k: int = 10) -> DataFrame:
-    """The k cell-days with the highest null rate (ties: earlier day, then cell id)."""
+def highest_null_rate_days(health: DataFrame, k: int = 10, newest_first: bool = False) -> DataFrame:
+    """The k cell-days with the highest null rate (ties: earlier day, then cell id).
+
+    ``newest_first`` gives the per-day variant: newest day first, then the
+    highest null rate within the day.
+    """
+    if newest_first:
+        order = [F.col("event_date").desc(), F.col("null_rate_duration").desc_nulls_last(),
+                 F.col("cell_tower_id").asc()]
+    else:
+        order = [F.col("null_rate_duration").desc_nulls_last(), F.col("event_date").asc(),
+                 F.col("cell_tower_id").asc()]
     return (health.select("event_date", "cell_tower_id", "total_calls", "null_rate_duration",
                           "drop_rate_pct", "avg_duration_sec")
-            .orderBy(F.col("null_rate_duration").desc_nulls_last(), F.col("event_date").asc(),
-                     F.col("cell_tower_id").asc())
-            .limit(k))
+            .orderBy(*order).limit(k))
 
 
 def lowest_call_setup_days(kpi_gold: DataFrame, k: int = 10) -> DataFrame:

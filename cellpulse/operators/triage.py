@@ -132,7 +132,8 @@ def triage_evidence(requests: DataFrame, health: DataFrame, kpi_gold: DataFrame,
     """The fixed investigation for every valid request: context, both trends and notes.
 
     ``requests`` are validated rows with ``valid`` true; ``notes`` has ``path``
-    and ``text``. The note keyword is the request's cell id.
+    and ``text``. The note keyword is the request's ``keyword`` column when it
+    has one (NULL falls back), otherwise its cell id.
     """
     ctx = anomaly_context(requests, health)
     ctx = ctx.select("request_id",
@@ -145,15 +146,19 @@ def triage_evidence(requests: DataFrame, health: DataFrame, kpi_gold: DataFrame,
     kpi = _per_cell_array(kpi_cell_trend(requests, kpi_gold, days), "cell_id",
                           ["event_date", "technology", "avg_call_setup_success_rate",
                            "avg_handover_success_rate", "avg_dl_throughput_mbps"], "kpi_trend")
-    found = search_notes(notes, _cells(requests).withColumnRenamed("cell_id", "keyword"),
-                         max_notes=max_notes).filter(F.col("rank").isNotNull())
-    nts = _per_cell_array(found.withColumnRenamed("keyword", "cell_id"), "cell_id",
+    kw = F.col("cell_id")
+    if "keyword" in requests.columns:
+        kw = F.coalesce(F.col("keyword"), F.col("cell_id"))
+    keyed = requests.withColumn("_keyword", kw)
+    keywords = keyed.select(F.col("_keyword").alias("keyword")).filter(F.col("keyword").isNotNull()).distinct()
+    found = search_notes(notes, keywords, max_notes=max_notes).filter(F.col("rank").isNotNull())
+    nts = _per_cell_array(found.withColumnRenamed("keyword", "_keyword"), "_keyword",
                           ["file", "excerpt"], "notes")
-    base = requests.select("request_id", "cell_id", "metric", "value", "date", "severity")
+    base = keyed.select("request_id", "cell_id", "metric", "value", "date", "severity", "_keyword")
     out = (base.join(ctx, "request_id", "left")
                .join(cdr, "cell_id", "left")
                .join(kpi, "cell_id", "left")
-               .join(nts, "cell_id", "left"))
+               .join(nts, "_keyword", "left"))
 
     def empty(name, like):
         return F.coalesce(F.col(name), F.array().cast(like))

@@ -244,14 +244,18 @@ class Lake:
         return new.count()
 
     def upsert(self, source: DataFrame, layer: str, name: str, keys, day: str = "event_date",
-               order: list[Column] | None = None, cluster_by=None, materialized: bool = False) -> list:
+               order: list[Column] | None = None, cluster_by=None, materialized: bool = False,
+               match_window_days: int | None = None) -> list:
         """Merge ``source`` into a table stored by ``day`` on ``keys``; returns the days rewritten.
 
         A matched key is replaced in every column (its day may change), a new
         key is inserted, other rows stay. Only the affected days are rewritten;
         a day whose last row moved away is emptied. With ``order``, the first
         version under that order wins instead of the source. ``materialized``
-        says the source is already checkpointed.
+        says the source is already checkpointed. ``match_window_days`` bounds the
+        search for matched keys to stored days within that many days of the
+        source's days (a partition filter); leave it None to search every day,
+        which is exact however far a corrected record moves.
         """
         keys = list(keys)
         src = source if materialized else source.checkpoint()
@@ -260,7 +264,13 @@ class Lake:
             self.overwrite(src, layer, name, partition_by=[day], cluster_by=cluster_by)
             return [r[0] for r in src.select(day).distinct().collect()]
         src_keys = src.select(*keys).distinct()
-        matched_days = target.join(src_keys, keys, "left_semi").select(day)
+        searched = target
+        if match_window_days is not None:
+            bounds = src.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
+            lo = F.date_sub(bounds.select("lo").scalar(), match_window_days)
+            hi = F.date_add(bounds.select("hi").scalar(), match_window_days)
+            searched = target.filter(F.col(day).isNull() | F.col(day).between(lo, hi))
+        matched_days = searched.join(src_keys, keys, "left_semi").select(day)
         affected = src.select(day).unionByName(matched_days).distinct()
         in_affected = target.join(affected, target[day].eqNullSafe(affected[day]), "left_semi")
         if order is None:

@@ -136,3 +136,17 @@ def test_p1_count_equals_p1_rows(spark, sf001, as_of):
     scored = anomaly.null_rate_anomalies(health, as_of)
     p1_rows = scored.filter("severity = 'P1'").count()
     assert anomaly.p1_cell_count(health, as_of).collect()[0]["p1_count"] == p1_rows
+
+
+def test_lookback_limits_the_baseline(spark):
+    rows = [(0, "C", 0.50), (1, "C", 0.50), (2, "C", 0.01), (3, "C", 0.02), (4, "C", 0.03), (5, "C", 0.08)]
+    h = health(spark, rows)
+    full = anomaly.null_rate_anomalies(h, day(5)).collect()
+    recent = anomaly.null_rate_anomalies(h, day(5), lookback_days=3).collect()
+    assert full == [] and [(r["z_score"], r["severity"]) for r in recent] == [(6.0, "P1")]
+
+
+def test_newest_first_variant(spark):
+    h = health(spark, [(0, "A", 0.9), (1, "B", 0.1), (1, "C", 0.2)])
+    out = [r["cell_tower_id"] for r in reports.highest_null_rate_days(h, k=2, newest_first=True).collect()]
+    assert out == ["C", "B"]
