@@ -330,7 +330,7 @@ UNION ALL SELECT 'callee_hash_is_64_hex_or_null',
   FROM silver_cdr"""
 
 PARSE_TRANSCRIPTS_SQL = """
-SELECT path, CAST(content AS VARCHAR) AS raw_text, regexp_extract(path, '([^/]+)$', 1) AS file_name,
+SELECT path, decode(content) AS raw_text, regexp_extract(path, '([^/]+)$', 1) AS file_name,
   TRY_CAST(NULLIF(regexp_extract(path, 'transcripts/(\\d{4}-\\d{2}-\\d{2})/', 1), '') AS DATE) AS file_date,
   regexp_extract(regexp_extract(path, '([^/]+)$', 1), '(CALL-\\d+)', 1) AS call_id,
   length AS file_size_bytes
@@ -412,6 +412,11 @@ ranked AS (
   FROM kpi_gold g JOIN cells c ON g.cell_id = c.cell_id)
 SELECT * FROM ranked WHERE rank <= 5"""
 
+TRANSCRIPT_PREVIEW_SQL = f"""
+WITH t AS ({PARSE_TRANSCRIPTS_SQL})
+SELECT call_id, file_date, file_size_bytes, substring(raw_text, 1, 200) AS text_preview
+FROM t ORDER BY file_date NULLS FIRST, call_id, path LIMIT 5"""
+
 # Oracle SQL per registered query name.
 ORACLE_SQL = {
     "cdr_quality_gate": CDR_QUALITY_GATE_SQL,
@@ -455,4 +460,6 @@ ORACLE_SQL = {
     "anomaly_context": ANOMALY_CONTEXT_SQL,
     "cdr_cell_trend": CDR_CELL_TREND_SQL,
     "kpi_cell_trend": KPI_CELL_TREND_SQL,
+    "parse_transcripts": PARSE_TRANSCRIPTS_SQL,
+    "transcript_preview": TRANSCRIPT_PREVIEW_SQL,
 }
