@@ -23,6 +23,7 @@ _FIELDS = ("cell_id", "metric", "value", "z_score", "date", "severity")
 _CORRUPT = "_corrupt_body"
 _BODY_SCHEMA = StructType([StructField(f, StringType()) for f in _FIELDS]
                           + [StructField(_CORRUPT, StringType())])
+_WRAPPED_SCHEMA = StructType([StructField("v", StringType()), StructField(_CORRUPT, StringType())])
 # Strict JSON: no single quotes, unquoted names, NaN literals or control characters;
 # text that does not parse is kept in the corrupt-record field.
 _STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false",
@@ -46,8 +47,14 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     text = F.regexp_replace(F.col(body), r"^\s+|\s+$", "")
     keys = F.json_object_keys(text)
     parsed = F.from_json(text, _BODY_SCHEMA, _STRICT)
+    # The parser stops after the first complete value, so trailing content is
+    # caught by parsing the body wrapped once as an array element and once as
+    # an object value: no trailing text can close both wrappers.
+    as_element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    as_value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _WRAPPED_SCHEMA, _STRICT)
     # An object (not an array or scalar) that also parses under the strict options.
-    ok = keys.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    ok = (keys.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+          & as_element.isNotNull() & as_value.isNotNull() & as_value[_CORRUPT].isNull())
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
     missing = F.filter(required, lambda k: ~F.array_contains(keys, k))
     listed = F.array_join(F.transform(missing, lambda k: F.concat(F.lit("'"), k, F.lit("'"))), ", ")

@@ -66,3 +66,42 @@ def test_upsert_sequences_match_last_write_wins(spark, seq):
     days_present = {r[0] for r in stored.select("event_date").distinct().collect()}
     assert days_present == {d for _, d in model.values()}
     assert stored.filter(F.col("k").isNull()).count() == 0
+
+
+KEYS = ["cell_id", "metric", "value", "date", "z_score", "severity", "extra"]
+values = st.one_of(st.none(), st.booleans(), st.integers(-1000, 1000),
+                   st.floats(allow_nan=False, allow_infinity=False, width=32),
+                   st.text(alphabet="abcXYZ_-. 0123456789", max_size=8),
+                   st.lists(st.integers(0, 9), max_size=2))
+bodies = st.tuples(st.dictionaries(st.sampled_from(KEYS), values, max_size=7),
+                   st.sampled_from(["plain", "spaced", "single", "truncated", "list", "padded", "trailing"]))
+
+
+def _render(obj, style):
+    import json
+    text = json.dumps(obj)
+    if style == "spaced":
+        return json.dumps(obj, indent=2)
+    if style == "single":
+        return text.replace('"', "'")
+    if style == "truncated":
+        return text[:-1]
+    if style == "list":
+        return json.dumps([obj])
+    if style == "padded":
+        return "  \n" + text + " \t"
+    if style == "trailing":
+        return text + "}"
+    return text
+
+
+@SETTINGS
+@given(st.lists(bodies, min_size=1, max_size=25))
+def test_validation_matches_python_rules(spark, cases):
+    from cellpulse.operators import triage
+    from tests.test_text_and_triage import python_validate
+    texts = [_render(obj, style) for obj, style in cases]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "request_id long, body string")
+    for r in triage.validate_requests(df).collect():
+        want = python_validate(texts[r["request_id"]])
+        assert (r["valid"], r["error"]) == want[:2], texts[r["request_id"]]

@@ -44,6 +44,11 @@ MADE_UP_BODIES = [
     '{"cell_id": "C1", "value": "0.25"}',
     '', None, '[1, 2]', '"text"', '{"value": NaN, "cell_id": "a", "metric": "m", "date": "d"}',
     '{"cell_id": "C1", "metric": "m", "value": "abc", "date": "2025-03-01", "extra": {"k": [1]}}',
+    '{"cell_id": "C1", "metric": "m", "value": 1, "date": "d"}}',
+    '{"cell_id": "C1", "metric": "m", "value": 1, "date": "d"} {"b": 2}',
+    '{"cell_id": "C1", "metric": "m", "value": 1, "date": "d"},{"b": 2}',
+    '{"cell_id": "C1", "metric": "m", "value": 1, "date": "d"}],[1',
+    '{"cell_id": "C1", "metric": "m", "value": 01, "date": "d"}',
 ]
 
 
