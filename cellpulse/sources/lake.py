@@ -18,7 +18,7 @@ path of a cluster. A single writer per table is assumed.
 from __future__ import annotations
 
 import datetime as _dt
-
+import re
 import tempfile
 import uuid
 
@@ -116,8 +116,6 @@ class Lake:
 
     def batch_ids(self, layer: str, name: str) -> list[int]:
         """Ids of the micro-batch folders of a batch table (a listing of folder names)."""
-        import re
-
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -135,8 +133,10 @@ class Lake:
         paths = [f"{self.path(layer, name)}/batch_{int(i):012d}" for i in ids]
         if not paths:
             return None
-        return (self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-                .parquet(*paths))
+        known = self.stored_schema(layer, name)
+        reader = self.spark.read.schema(known) if known is not None else \
+            self.spark.read.option("mergeSchema", "true")
+        return reader.option("recursiveFileLookup", "true").parquet(*paths)
 
     def progress(self, consumer: str) -> int:
         """The last batch id a consumer has merged, -1 when none."""
@@ -175,7 +175,7 @@ class Lake:
         return f"{self.path(layer, name)}/_schema"
 
     def stored_schema(self, layer: str, name: str) -> StructType | None:
-        """The recorded schema of a batch table (one small file), None when not recorded."""
+        """The recorded schema of a table (one small file), None when not recorded."""
         import json
 
         try:
