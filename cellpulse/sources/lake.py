@@ -82,6 +82,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Recorded schemas read or written through this instance (one writer per table).
+        self._schemas: dict[tuple[str, str], StructType] = {}
         shared_dir(spark)
 
     def path(self, layer: str, name: str) -> str:
@@ -178,15 +180,22 @@ class Lake:
         """The recorded schema of a table (one small file), None when not recorded."""
         import json
 
+        if (layer, name) in self._schemas:
+            return self._schemas[(layer, name)]
         try:
             lines = self.spark.read.text(self._schema_path(layer, name)).collect()
         except AnalysisException:
             return None
-        return StructType.fromJson(json.loads(lines[0][0])) if lines else None
+        if not lines:
+            return None
+        schema = StructType.fromJson(json.loads(lines[0][0]))
+        self._schemas[(layer, name)] = schema
+        return schema
 
     def _save_schema(self, layer: str, name: str, schema: StructType) -> None:
         (self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
              .write.mode("overwrite").text(self._schema_path(layer, name)))
+        self._schemas[(layer, name)] = schema
 
     def _widened(self, layer: str, name: str, schema: StructType) -> StructType:
         known = self.stored_schema(layer, name)
