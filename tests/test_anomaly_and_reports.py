@@ -150,3 +150,21 @@ def test_newest_first_variant(spark):
     h = health(spark, [(0, "A", 0.9), (1, "B", 0.1), (1, "C", 0.2)])
     out = [r["cell_tower_id"] for r in reports.highest_null_rate_days(h, k=2, newest_first=True).collect()]
     assert out == ["C", "B"]
+
+
+@pytest.mark.parametrize("as_of", ["2025-03-20", "2025-03-30"])
+def test_request_bodies_validate_with_the_same_values(spark, sf001, as_of):
+    from pyspark.sql import functions as F
+
+    from cellpulse.operators import triage
+    from cellpulse.plans import jobs
+    req = jobs.anomalies_to_requests(spark, sf001, as_of=as_of).withColumn(
+        "request_id", F.monotonically_increasing_id())
+    rows = {r["request_id"]: r for r in req.collect()}
+    checked = triage.validate_requests(req.select("request_id", "body")).collect()
+    assert len(checked) == len(rows)
+    for v in checked:
+        r = rows[v["request_id"]]
+        assert v["valid"] and v["error"] is None
+        assert (v["cell_id"], v["metric"], v["value"], v["z_score"], v["date"], v["severity"]) == \
+               (r["cell_id"], r["metric"], r["value"], r["z_score"], r["date"], r["severity"])
