@@ -153,3 +153,14 @@ def identify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     predict = fit(docs.filter(~F.col("held_out"))).predictor()
     return (docs.withColumn("found", predict("text"))
             .select("doc_id", "held_out", "found.lang_pred", "found.score"))
+
+
+def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose language is found with at least this score, with ``lang`` set to it.
+
+    The model is learnt from the rows' own languages. Texts without a letter go.
+    """
+    predict = fit(docs).predictor()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), predict("text").alias("found"))
+    kept = rows.filter((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= least_score))
+    return kept.select(*[F.col("found.lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])

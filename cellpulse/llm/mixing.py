@@ -116,3 +116,12 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mix of all documents with sources weighted 5, 2, 1 in turn, none taken more than three times."""
     return (mix(table(spark, source_dir, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def take(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
+    """The mixed documents themselves: the rows of ``docs``, all columns, as often as the mix takes them."""
+    sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    plan = plan_mix(sizes, weights, max_copies, seed)
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
+    copies = copies_taken(sized, plan, seed).filter(F.col("copies") > 0)
+    return copies.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
