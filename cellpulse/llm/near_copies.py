@@ -8,9 +8,9 @@ in a coordinate with the probability of their weighted Jaccard similarity, and
 only as many darts are looked at as the signature needs, however long the text.
 
 Signatures are cut into bands; texts that share a band are candidates and are
-compared exactly. Within a bucket a few pivots are compared with all others; the
-buckets that still hold texts of different groups go another round with more
-pivots, until every candidate pair has been compared or lies in one group.
+compared exactly. First two pivots of each bucket are compared with all others, which
+settles most buckets. In those that still hold texts of different groups all remaining
+texts are compared, block by block, so no candidate pair goes unseen.
 """
 
 from __future__ import annotations
@@ -33,7 +33,10 @@ ROWS = 4
 COORDINATES = BANDS * ROWS
 #: Darts looked at per text on average: enough to hit all coordinates in 98 of 100 texts at once.
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 4))
-PIVOTS = 8
+#: Texts of a bucket that all others are compared with first.
+PIVOTS = 2
+#: Texts of a block where a whole bucket is compared.
+BLOCK_TEXTS = 800
 REMEMBERED_WORDS = 400_000
 _WORD = re.compile(r"\w+")
 
@@ -128,38 +131,74 @@ def _cells(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "cells"])
 
 
-def _alike(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose contents have at least this weighted Jaccard similarity."""
-    both = (pairs.join(contents.select(F.col("doc_id").alias("a"), F.col("cells").alias("a_cells")), "a")
-            .join(contents.select(F.col("doc_id").alias("b"), F.col("cells").alias("b_cells")), "b"))
-    common = F.size(F.array_intersect("a_cells", "b_cells"))
-    return both.filter(common >= similarity * (F.size("a_cells") + F.size("b_cells") - common)).select("a", "b")
+def _alike(buckets: DataFrame, pivots: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of a text and a pivot of its bucket that are this similar and not yet in one group.
+
+    Contents travel once for each text and bucket, not for each pair, and only similar pairs leave the join.
+    """
+    texts = buckets.join(contents, "doc_id")
+    others = (pivots.join(contents, "doc_id")
+              .select("bucket", F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component"),
+                      F.col("cells").alias("pivot_cells")))
+    together = F.size("cells") + F.size("pivot_cells")
+    # common / (together - common) >= similarity, with common worked out once.
+    enough = F.size(F.array_intersect("cells", "pivot_cells")) >= together * (similarity / (1 + similarity)) - 1e-6
+    sizes = F.least(F.size("cells"), F.size("pivot_cells")) >= similarity * F.greatest(F.size("cells"), F.size("pivot_cells")) - 1e-6
+    return (texts.join(others, "bucket").filter((F.col("component") != F.col("pivot_component")) & sizes & enough)
+            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
+
+
+def _tie_block(table: pa.Table, similarity: float) -> pa.Table:
+    """Ties the similar texts among those of two blocks: each to the first text that it reaches."""
+    ids, n = table.column("doc_id").to_numpy(), table.num_rows
+    lists = table.column("cells").combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(n), sizes)
+    _, place, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = times[place] > 1
+    number = np.cumsum(times > 1) - 1
+    owner, place = owner[shared], number[place[shared]]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int((times > 1).sum()), 4096):
+        mine = (place >= start) & (place < start + 4096)
+        has = np.zeros((n, 4096), np.float32)
+        has[owner[mine], place[mine] - start] = 1
+        common += has @ has.T
+    alike = common >= (sizes[:, None] + sizes) * (similarity / (1 + similarity)) - 1e-3
+    np.fill_diagonal(alike, True)
+    label, before = np.arange(n), None
+    while before is None or (label != before).any():
+        before, label = label, np.where(alike, label, n).min(axis=1)
+    tied = label != np.arange(n)
+    return pa.table({"a": ids[label[tied]], "b": ids[tied]})
+
+
+def _mixed(buckets: DataFrame) -> DataFrame:
+    """The buckets that hold texts of different groups."""
+    counts = buckets.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                           F.count("*").alias("n"))
+    return stage(buckets.join(counts.filter("x != y").select("bucket", "n"), "bucket"), "near-buckets")
 
 
 def _group(buckets: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
     """The components of the similar texts among those that share a bucket: node, component."""
-    open_ = buckets.withColumn("component", F.col("doc_id"))
-    links, groups, pivots, turn = None, None, PIVOTS, 0
-    while True:
-        mixed = (open_.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .filter("x != y").select("bucket"))
-        open_ = stage(open_.join(mixed, "bucket"), "near-buckets")
-        if open_.isEmpty():
-            return groups
-        chosen = (open_.groupBy("bucket", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(pivots)).alias("slot"))
-                  .agg(F.min(F.struct("doc_id", "component")).alias("p")).select("bucket", "p.*"))
-        chosen = stage(chosen, "near-pivots")
-        pairs = (open_.join(chosen.toDF("bucket", "pivot", "pivot_component"), "bucket")
-                 .filter(F.col("component") != F.col("pivot_component"))
-                 .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
-        found = _alike(pairs, contents, similarity)
-        if groups is not None:
-            found = found.unionByName(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))
-        groups = stage(components(found), "near-groups")
-        open_ = (open_.join(chosen.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti").drop("component")
-                 .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                 .withColumn("component", F.coalesce("component", "doc_id")))
-        pivots, turn = pivots * 4, turn + 1
+    open_ = _mixed(buckets.withColumn("component", F.col("doc_id")))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)).alias("slot")
+    pivots = stage(open_.groupBy("bucket", slot).agg(F.min(F.struct("doc_id", "component")).alias("p"))
+                   .select("bucket", "p.*"), "near-pivots")
+    groups = stage(components(_alike(open_, pivots, contents, similarity)), "near-groups")
+    left = (open_.select("bucket", "doc_id").join(pivots.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+            .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    rows = (_mixed(left).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id")
+            .join(contents, "doc_id"))
+    kind = contents.schema["doc_id"].dataType.simpleString()
+    tied = rows.groupBy("bucket", "x", "y").applyInArrow(lambda t: _tie_block(t, similarity), f"a {kind}, b {kind}")
+    known = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    return stage(components(known.unionByName(tied.distinct())), "near-groups")
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -184,10 +223,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     contents = stage(wanted.mapInArrow(_cells, f"doc_id {kind}, cells array<int>"), "near-contents")
     groups = _group(buckets, contents, similarity)
     members = usable.join(distinct.select("digest", "first_id"), "digest").select("doc_id", "first_id")
-    if groups is not None:
-        members = members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-    else:
-        members = members.withColumn("component", F.col("first_id"))
+    members = members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     grouped = members.select("doc_id", F.coalesce("component", "first_id").alias("group_id"))
     apart = (signed.filter(F.col("digest").isNull() | F.col("doc_id").isNull())
              .select("doc_id", F.col("doc_id").alias("group_id")))
