@@ -20,7 +20,7 @@ UNNAMED = "someone"
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Turns with their part: neighbouring turn numbers, split further where many turns share a number."""
-    stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1))
+    stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0))
     placed = turns.withColumn("stretch", stretch).withColumn("tie", F.xxhash64("turn", "speaker", "text"))
     crowds = (placed.groupBy("conv_id", "stretch").agg(F.count("*").alias("n")).filter(F.col("n") > part_turns)
               .select(F.col("conv_id").alias("crowd_id"), F.col("stretch").alias("crowd_stretch"),
