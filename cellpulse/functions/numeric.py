@@ -8,6 +8,8 @@ rounding then happen in decimal arithmetic (HALF_UP, i.e. half away from zero).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -35,8 +37,21 @@ def exact_mean(c: str | Column, scale: int = MEAN_SCALE, factor: int = 1) -> Col
 
 
 def mean_rounded(c: str | Column, places: int, factor: int = 1, scale: int = MEAN_SCALE) -> Column:
-    """Aggregate: mean times ``factor``, rounded half away from zero."""
-    return F.round(exact_mean(c, scale, factor), places)
+    """Aggregate: mean times ``factor``, rounded half away from zero on its exact value.
+
+    The double mean only proposes a result; whether it is the right one is
+    decided by multiplying back in decimals, so no tie is lost to a double.
+    """
+    x = _col(c)
+    total = F.sum(x.cast(DecimalType(28, scale)) * F.lit(factor))
+    count = F.count(x).cast(DecimalType(12, 0))
+    size = F.abs(total)
+    step = F.lit(Decimal(1).scaleb(-places))
+    half = F.lit(Decimal(5).scaleb(-places - 1))
+    near = F.round(size.cast("double") / F.nullif(F.count(x), F.lit(0)), places).cast(DecimalType(20, places))
+    exact = (F.when(size >= (near + half) * count, near + step)
+              .when(size < (near - half) * count, near - step).otherwise(near))
+    return F.when(total < 0, -exact).otherwise(exact).cast("double")
 
 
 def ratio_rounded(num: str | Column, den: str | Column, places: int, factor: int = 1) -> Column:

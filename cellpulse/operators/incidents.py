@@ -39,7 +39,7 @@ def render_incident_reports(findings: DataFrame) -> DataFrame:
     inc = F.upper(F.substring(h, 1, 8))
     date_out = F.when(F.col("event_date").isNull() | (F.col("event_date") == ""), F.lit("N/A")) \
                 .otherwise(F.col("event_date"))
-    pct = F.bround(F.col("confidence") * 100, 0).cast("long").cast("string")
+    pct = F.bround(F.col("confidence").cast("string").cast("decimal(38,18)") * 100, 0).cast("long").cast("string")
     actions = F.array_join(F.transform("recommended_actions", lambda a: F.concat(F.lit("- [ ] "), a)), "\n")
     lines = [
         F.concat(F.lit("# "), F.col("severity"), F.lit(" Incident — "), F.col("cell_id"),

@@ -37,6 +37,11 @@ TREND_DAYS = 5
 MAX_NOTES = 3
 
 
+def _number(text):
+    """Text that is a plain decimal number, as a double; NULL for any other text."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Validate anomaly event bodies and extract typed fields.
 
@@ -71,8 +76,8 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         F.when(ok, missing).alias("missing_keys"),
         v("cell_id").alias("cell_id"),
         v("metric").alias("metric"),
-        v("value").try_cast("double").alias("value"),
-        v("z_score").try_cast("double").alias("z_score"),
+        _number(v("value")).alias("value"),
+        _number(v("z_score")).alias("z_score"),
         v("date").alias("date"),
         F.when(ok, F.when(F.array_contains(keys, "severity"), parsed["severity"])
                     .otherwise(F.lit(DEFAULT_SEVERITY))).alias("severity"),

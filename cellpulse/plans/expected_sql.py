@@ -18,8 +18,11 @@ def _mean(x: str) -> str:
     return f"(CAST(sum(CAST(({x}) AS DECIMAL(28,10))) AS DOUBLE) / NULLIF(count({x}), 0))"
 
 
-def _mean_times(x: str, factor: int) -> str:
-    return f"(CAST(sum(CAST(({x}) AS DECIMAL(28,10)) * {factor}) AS DOUBLE) / NULLIF(count({x}), 0))"
+def _rounded_mean(x: str, n: int, factor: int = 1) -> str:
+    """The mean rounded half away from zero in whole numbers of ten-thousand-millionths."""
+    total = f"sum(CAST(CAST(({x}) AS DECIMAL(28,10)) * 10000000000 AS HUGEINT) * {factor})"
+    steps = f"((2 * abs({total}) * {10 ** n} + count({x}) * 10000000000) // NULLIF(2 * count({x}) * 10000000000, 0))"
+    return f"CAST(sign({total}) * {steps} / {10 ** n}.0 AS DOUBLE)"
 
 
 def _utc_day(ts: str) -> str:
@@ -83,23 +86,23 @@ health AS (
     count(*)::BIGINT AS total_calls,
     sum(CAST(disconnect_reason = 'CONGESTION' AS INTEGER))::BIGINT AS congestion_drops,
     {_r("sum(CAST(disconnect_reason = 'CONGESTION' AS INTEGER)) * 100.0 / count(*)", 2)} AS drop_rate_pct,
-    {_r(_mean('duration_sec'), 1)} AS avg_duration_sec,
+    {_rounded_mean('duration_sec', 1)} AS avg_duration_sec,
     {_r("count_if(duration_sec IS NULL) * 1.0 / count(*)", 4)} AS null_rate_duration,
     sum(CAST(roaming_flag AS INTEGER))::BIGINT AS roaming_calls,
-    {_r(_mean('data_volume_mb'), 3)} AS avg_data_volume_mb,
+    {_rounded_mean('data_volume_mb', 3)} AS avg_data_volume_mb,
     count(DISTINCT call_type)::BIGINT AS distinct_call_types
   FROM silver_cdr GROUP BY event_date, cell_tower_id)"""
 
 KPI_GOLD_CTE = SILVER_KPI_CTE + f""",
 kpi_gold AS (
   SELECT event_date, cell_id, technology,
-    {_r(_mean('dl_throughput_mbps'), 2)} AS avg_dl_throughput_mbps,
-    {_r(_mean('ul_throughput_mbps'), 2)} AS avg_ul_throughput_mbps,
-    {_r(_mean('handover_success_rate'), 4)} AS avg_handover_success_rate,
-    {_r(_mean('call_setup_success_rate'), 4)} AS avg_call_setup_success_rate,
+    {_rounded_mean('dl_throughput_mbps', 2)} AS avg_dl_throughput_mbps,
+    {_rounded_mean('ul_throughput_mbps', 2)} AS avg_ul_throughput_mbps,
+    {_rounded_mean('handover_success_rate', 4)} AS avg_handover_success_rate,
+    {_rounded_mean('call_setup_success_rate', 4)} AS avg_call_setup_success_rate,
     {_r('min(call_setup_success_rate)', 4)} AS min_call_setup_success_rate,
-    {_r(_mean('dl_prb_utilization'), 4)} AS avg_prb_utilization,
-    {_r(_mean('interference_level_dbm'), 2)} AS avg_interference_dbm,
+    {_rounded_mean('dl_prb_utilization', 4)} AS avg_prb_utilization,
+    {_rounded_mean('interference_level_dbm', 2)} AS avg_interference_dbm,
     max(rrc_connected_users)::BIGINT AS peak_connected_users
   FROM silver_kpi GROUP BY event_date, cell_id, technology)"""
 
@@ -146,10 +149,10 @@ WITH {SILVER_CDR_CTE}
 SELECT event_date,
   count(DISTINCT caller_msisdn_hashed)::BIGINT AS active_subscribers,
   count(*)::BIGINT AS total_calls,
-  {_r(_mean('duration_sec'), 1)} AS avg_call_duration_sec,
+  {_rounded_mean('duration_sec', 1)} AS avg_call_duration_sec,
   {_r("sum(CAST(disconnect_reason = 'CONGESTION' AS INTEGER)) * 100.0 / count(*)", 2)} AS network_drop_rate_pct,
   sum(CAST(roaming_flag AS INTEGER))::BIGINT AS roaming_calls,
-  {_r(_mean('data_volume_mb'), 3)} AS avg_data_volume_mb,
+  {_rounded_mean('data_volume_mb', 3)} AS avg_data_volume_mb,
   sum(CAST(call_type = 'VOICE' AS INTEGER))::BIGINT AS voice_calls,
   sum(CAST(call_type = 'DATA' AS INTEGER))::BIGINT AS data_sessions,
   sum(CAST(call_type = 'SMS' AS INTEGER))::BIGINT AS sms_count
@@ -158,14 +161,14 @@ FROM silver_cdr GROUP BY event_date"""
 CDR_DAILY_PROFILE_SQL = f"""
 WITH {SILVER_CDR_CTE}
 SELECT event_date, count(*)::BIGINT AS total_calls, count_if(duration_sec IS NULL)::BIGINT AS null_duration,
-  {_r(_mean('duration_sec'), 1)} AS avg_duration_sec
+  {_rounded_mean('duration_sec', 1)} AS avg_duration_sec
 FROM silver_cdr GROUP BY event_date ORDER BY event_date"""
 
 KPI_DAILY_PROFILE_SQL = f"""
 WITH {SILVER_KPI_CTE}
 SELECT technology, event_date, count(*)::BIGINT AS readings,
-  {_r(_mean('handover_success_rate'), 4)} AS avg_handover,
-  {_r(_mean('call_setup_success_rate'), 4)} AS avg_cssr
+  {_rounded_mean('handover_success_rate', 4)} AS avg_handover,
+  {_rounded_mean('call_setup_success_rate', 4)} AS avg_cssr
 FROM silver_kpi GROUP BY technology, event_date ORDER BY technology NULLS FIRST, event_date NULLS FIRST"""
 
 KPI_RECORDS_BY_TECHNOLOGY_SQL = "SELECT technology, count(*)::BIGINT AS records FROM kpi_readings GROUP BY technology"
@@ -181,7 +184,7 @@ baseline AS (
   SELECT cell_tower_id, count(*)::BIGINT AS baseline_days,
     {_mean('null_rate_duration')} AS mean_null_rate, stddev_samp(null_rate_duration) AS stddev_null_rate,
     {_mean('total_calls')} AS mean_total_calls, stddev_samp(total_calls) AS stddev_total_calls,
-    {_r(_mean('null_rate_duration'), 4)} AS mean_out
+    {_rounded_mean('null_rate_duration', 4)} AS mean_out
   FROM health WHERE event_date < DATE '{as_of}' GROUP BY cell_tower_id HAVING count(*) >= 3)"""
 
 
@@ -223,7 +226,7 @@ WITH {KPI_GOLD_CTE},
 baseline AS (
   SELECT cell_id, technology, {_mean('avg_call_setup_success_rate')} AS mean_cssr,
     stddev_samp(avg_call_setup_success_rate) AS stddev_cssr,
-    {_r(_mean('avg_call_setup_success_rate'), 4)} AS mean_out
+    {_rounded_mean('avg_call_setup_success_rate', 4)} AS mean_out
   FROM kpi_gold WHERE event_date IS NOT NULL AND event_date < DATE '2025-03-30'
   GROUP BY cell_id, technology HAVING count(*) >= 3),
 latest AS (SELECT * FROM kpi_gold WHERE event_date = (SELECT max(event_date) FROM kpi_gold)),
@@ -259,29 +262,29 @@ ORDER BY event_date DESC, null_rate_pct DESC, cell_tower_id"""
 
 WORST_CELLS_SQL = f"""
 WITH {HEALTH_CTE}
-SELECT cell_tower_id, {_r(_mean_times('null_rate_duration', 100), 2)} AS avg_null_rate_pct,
-  {_r(_mean_times('drop_rate_pct', 100), 2)} AS avg_drop_rate_pct, sum(total_calls)::BIGINT AS total_calls_30d
+SELECT cell_tower_id, {_rounded_mean('null_rate_duration', 2, 100)} AS avg_null_rate_pct,
+  {_rounded_mean('drop_rate_pct', 2, 100)} AS avg_drop_rate_pct, sum(total_calls)::BIGINT AS total_calls_30d
 FROM health WHERE {_WINDOW} GROUP BY cell_tower_id
 ORDER BY avg_null_rate_pct DESC, cell_tower_id LIMIT 10"""
 
 TOP_CELLS_NULL_RATE_SQL = f"""
 WITH {HEALTH_CTE}
-SELECT cell_tower_id, {_r(_mean_times('null_rate_duration', 100), 2)} AS avg_null_rate_pct,
+SELECT cell_tower_id, {_rounded_mean('null_rate_duration', 2, 100)} AS avg_null_rate_pct,
   sum(total_calls)::BIGINT AS total_calls_30d
 FROM health WHERE {_WINDOW} GROUP BY cell_tower_id
 ORDER BY avg_null_rate_pct DESC, cell_tower_id LIMIT 10"""
 
 NETWORK_HEALTH_TREND_SQL = f"""
 WITH {HEALTH_CTE}
-SELECT event_date, {_r(_mean_times('null_rate_duration', 100), 2)} AS null_rate_pct,
-  {_r(_mean_times('drop_rate_pct', 100), 2)} AS drop_rate_pct, sum(total_calls)::BIGINT AS total_calls
+SELECT event_date, {_rounded_mean('null_rate_duration', 2, 100)} AS null_rate_pct,
+  {_rounded_mean('drop_rate_pct', 2, 100)} AS drop_rate_pct, sum(total_calls)::BIGINT AS total_calls
 FROM health WHERE {_WINDOW} GROUP BY event_date ORDER BY event_date"""
 
 _KPI_MEANS = f"""
-  {_r(_mean('avg_dl_throughput_mbps'), 2)} AS dl_mbps,
-  {_r(_mean('avg_ul_throughput_mbps'), 2)} AS ul_mbps,
-  {_r(_mean_times('avg_handover_success_rate', 100), 2)} AS handover_pct,
-  {_r(_mean_times('avg_call_setup_success_rate', 100), 2)} AS call_setup_pct"""
+  {_rounded_mean('avg_dl_throughput_mbps', 2)} AS dl_mbps,
+  {_rounded_mean('avg_ul_throughput_mbps', 2)} AS ul_mbps,
+  {_rounded_mean('avg_handover_success_rate', 2, 100)} AS handover_pct,
+  {_rounded_mean('avg_call_setup_success_rate', 2, 100)} AS call_setup_pct"""
 
 KPI_TREND_BY_TECHNOLOGY_SQL = f"""
 WITH {KPI_GOLD_CTE}

@@ -204,6 +204,7 @@ def backfill_report(lake: Lake, first: DataFrame, late: DataFrame, run_ts) -> Da
     return changed_day_totals(before, after)
 
 
+GOLD_BEHIND = "gold_behind"
 BRONZE_TABLES = ("cdr", "customers", "kpi", "snmp", "noc_notes", "transcripts")
 
 
@@ -232,12 +233,19 @@ def run_daily_refresh(spark: SparkSession, lake: Lake, landing_root: str, run_da
     its row count.
     """
     ingest.ingest_all(spark, lake, landing_root, run_date)
+    # Marked before silver changes and cleared after gold: a run that finds the mark rebuilds gold in full.
+    interrupted = lake.progress(GOLD_BEHIND) == 1
+    lake.set_progress(GOLD_BEHIND, 1)
     cdr_days, kpi_days = [], []
     merge_new_bronze(lake, "cdr", lambda rows: refresh_silver_cdr(
         lake, rows, run_ts, arrival="source_file", touched_days=cdr_days))
     merge_new_bronze(lake, "kpi", lambda rows: refresh_silver_kpi(
         lake, rows, arrival="source_file", touched_days=kpi_days))
-    refresh_gold_days(lake, cdr_days, kpi_days)
+    if interrupted:
+        refresh_gold(lake)
+    else:
+        refresh_gold_days(lake, cdr_days, kpi_days)
+    lake.set_progress(GOLD_BEHIND, 0)
     return layer_counts(spark, lake)
 
 

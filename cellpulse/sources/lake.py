@@ -76,6 +76,10 @@ def align(df: DataFrame, schema: StructType) -> DataFrame:
                        for f in schema.fields])
 
 
+#: What reading reports where nothing is stored: no such folder, or one without data files.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class Lake:
     """Parquet tables under ``root/<layer>/<name>``."""
 
@@ -108,7 +112,9 @@ class Lake:
             reader = reader.option("recursiveFileLookup", "true")
         try:
             return reader.parquet(self.path(layer, name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NO_TABLE:
+                raise
             return None
 
     def exists(self, layer: str, name: str) -> bool:
@@ -253,18 +259,14 @@ class Lake:
         return new.count()
 
     def upsert(self, source: DataFrame, layer: str, name: str, keys, day: str = "event_date",
-               order: list[Column] | None = None, cluster_by=None, materialized: bool = False,
-               match_window_days: int | None = None) -> list:
+               order: list[Column] | None = None, cluster_by=None, materialized: bool = False) -> list:
         """Merge ``source`` into a table stored by ``day`` on ``keys``; returns the days rewritten.
 
         A matched key is replaced in every column (its day may change), a new
         key is inserted, other rows stay. Only the affected days are rewritten;
         a day whose last row moved away is emptied. With ``order``, the first
         version under that order wins instead of the source. ``materialized``
-        says the source is already checkpointed. ``match_window_days`` bounds the
-        search for matched keys to stored days within that many days of the
-        source's days (a partition filter); leave it None to search every day,
-        which is exact however far a corrected record moves.
+        says the source is already checkpointed.
         """
         keys = list(keys)
         src = source if materialized else source.checkpoint()
@@ -273,23 +275,16 @@ class Lake:
             self.overwrite(src, layer, name, partition_by=[day], cluster_by=cluster_by)
             return [r[0] for r in src.select(day).distinct().collect()]
         src_keys = src.select(*keys).distinct()
-        searched = target
-        if match_window_days is not None:
-            bounds = src.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
-            lo = F.date_sub(bounds.select("lo").scalar(), match_window_days)
-            hi = F.date_add(bounds.select("hi").scalar(), match_window_days)
-            searched = target.filter(F.col(day).isNull() | F.col(day).between(lo, hi))
-        matched_days = searched.join(src_keys, keys, "left_semi").select(day)
-        affected = src.select(day).unionByName(matched_days).distinct()
-        in_affected = target.join(affected, target[day].eqNullSafe(affected[day]), "left_semi")
+        matched_days = target.join(src_keys, keys, "left_semi").select(day)
+        # Days are bounded by the calendar, not by the data. As literals they prune the stored days.
+        days = [r[0] for r in src.select(day).unionByName(matched_days).distinct().collect()]
+        affected = F.col(day).isin([d for d in days if d is not None])
+        in_affected = target.filter(affected | F.col(day).isNull() if None in days else affected)
         if order is None:
             merged = in_affected.join(src_keys, keys, "left_anti").unionByName(
                 src, allowMissingColumns=True)
         else:
             merged = latest_per_key(in_affected.unionByName(src, allowMissingColumns=True), keys, order)
-        # Collected before the write, which changes what ``target`` reads. Days
-        # are bounded by the calendar, not by the data.
-        days = [r[0] for r in affected.collect()]
         self.replace_days(merged.checkpoint(), layer, name, days, day,
                           cluster_by=cluster_by, balance_by=keys)
         return days

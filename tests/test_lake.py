@@ -172,15 +172,3 @@ def test_invariant_failure_stops_the_merge(spark):
     checks = {r["check_name"]: r["failing_rows"] for r in quality.silver_invariants(bronze, bad).collect()}
     assert checks == {"silver_not_larger_than_bronze": 1, "caller_hash_is_64_hex": 1,
                       "callee_hash_is_64_hex_or_null": 0}
-
-
-def test_upsert_with_match_window_equals_exact_when_moves_are_near(spark):
-    d = [dt.date(2024, 1, i) for i in range(1, 6)]
-    exact = Lake(spark, new_run_root(spark, "exact"))
-    windowed = Lake(spark, new_run_root(spark, "window"))
-    first = spark.createDataFrame([("A", 1, d[0]), ("B", 1, d[1]), ("C", 1, d[4])], DDL)
-    second = spark.createDataFrame([("A", 2, d[1]), ("C", 2, d[3])], DDL)
-    for lake, window in ((exact, None), (windowed, 2)):
-        lake.upsert(first, "silver", "t", ["cdr_id"], match_window_days=window)
-        lake.upsert(second, "silver", "t", ["cdr_id"], match_window_days=window)
-    assert rows(exact) == rows(windowed) == [("A", 2, d[1]), ("B", 1, d[1]), ("C", 2, d[3])]
