@@ -1,13 +1,13 @@
 """Token-id shard files with constant-time access by document id.
 
-A shard holds the ids of a range of documents as raw unsigned 32-bit integers.
+A shard holds the ids of a range of documents as raw unsigned integers.
 In front of them lies a minimal perfect hash index: a document id is hashed to
 one bit of a few levels of bits, the rank of that bit is its slot, and the slot
 stores a fingerprint of the id and where its ids begin and end. Ids that are
 not in the shard are told apart by the fingerprint.
 
 File layout, all little-endian: 8 bytes of magic; unsigned 64-bit counts of
-documents and levels; the levels' sizes in 64-bit words; the words of all
+documents, levels and bytes an id (2 if every id of the vocabulary fits, else 4); the levels' sizes in 64-bit words; the words of all
 levels; the number of bits set before each word; then per slot the fingerprint,
 start and length as unsigned 64-bit integers; then the ids.
 """
@@ -79,16 +79,16 @@ class PerfectHash:
 FINGERPRINT_SEED = 1 << 20
 
 
-def shard_bytes(keys: np.ndarray, ids: list[bytes]) -> Iterator[bytes]:
+def shard_bytes(keys: np.ndarray, ids: list[bytes], width: int) -> Iterator[bytes]:
     """A shard file's content: the index, then the ids in the order given. ``keys`` are distinct."""
     index = PerfectHash.build(keys)
     slots = index.slots(keys)
     sizes = np.array([len(x) // ID_BYTES for x in ids], np.uint64)
     rows = np.zeros((3, len(keys)), "<u8")
     rows[:, slots] = mix(keys, FINGERPRINT_SEED), np.cumsum(sizes) - sizes, sizes
-    yield MAGIC + np.array([len(keys), len(index.levels), *map(len, index.levels)], "<u8").tobytes()
+    yield MAGIC + np.array([len(keys), len(index.levels), width, *map(len, index.levels)], "<u8").tobytes()
     yield b"".join(w.tobytes() for w in index.levels) + index.before.astype("<u8").tobytes() + rows.tobytes()
-    yield from ids
+    yield from (np.frombuffer(x, "<u4").astype(f"<u{width}").tobytes() for x in ids)
 
 
 class Shard:
@@ -96,9 +96,10 @@ class Shard:
 
     def __init__(self, file):
         self.file = file
-        magic, (documents, levels) = file.read(8), self._numbers(2)
+        magic, (documents, levels, width) = file.read(8), self._numbers(3)
         if magic != MAGIC:
             raise ValueError("not a token shard")
+        self.width = int(width)
         sizes = self._numbers(int(levels)).astype(int)
         words = [self._numbers(n) for n in sizes]
         self.index = PerfectHash(words)
@@ -118,8 +119,9 @@ class Shard:
         return self.rows[1, slots].astype(np.int64), np.where(known, self.rows[2, slots].astype(np.int64), -1)
 
     def read(self, start: int, length: int) -> bytes:
-        self.file.seek(self.payload + ID_BYTES * int(start))
-        return self.file.read(ID_BYTES * int(length))
+        """Ids as little-endian unsigned 32-bit integers."""
+        self.file.seek(self.payload + self.width * int(start))
+        return np.frombuffer(self.file.read(self.width * int(length)), f"<u{self.width}").astype("<u4").tobytes()
 
 
 def _writer(root: str, vocabulary: str, end_id: int):
@@ -138,12 +140,13 @@ def _writer(root: str, vocabulary: str, end_id: int):
         keys = np.concatenate(keys)
         first = np.concatenate([[True], keys[1:] != keys[:-1]])
         keys, ids = keys[first], [x for x, keep in zip(ids, first) if keep]
+        width = 2 if max(encoder.known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         # Every attempt of a task writes a file of its own; the manifest names the one that counts.
         name = f"{uuid.uuid4().hex}.ids"
         filesystem, base = fs.FileSystem.from_uri(root)
         filesystem.create_dir(base, recursive=True)
         with filesystem.open_output_stream(f"{base}/{name}") as out:
-            for data in shard_bytes(keys, ids):
+            for data in shard_bytes(keys, ids, width):
                 out.write(data)
         yield pa.RecordBatch.from_pydict({
             "file": [name], "first_key": [int(keys[0])], "last_key": [int(keys[-1])],
