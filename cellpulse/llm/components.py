@@ -30,9 +30,9 @@ def components(links: DataFrame) -> DataFrame:
     def state(df):
         return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
-    alone = links.filter(F.col("a") == F.col("b")).select("a")
-    now = stage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                .filter(F.col("a") < F.col("b")).distinct(), "links")
+    # Written once: finding the links may have taken far more work than what follows.
+    given = stage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    alone, now = given.filter("a = b").select("a"), given.filter("a < b")
     before, after = None, state(now)
     while before != after:
         now = stage(_toward_least(_toward_least(now, True), False), "links")
