@@ -86,7 +86,8 @@ class LanguageModel:
             scorer = _Scorer(shared.value)
             for texts in batches:
                 yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang_pred", "score"])
-        return predict
+        # Spark would otherwise predict once to filter and again to select.
+        return predict.asNondeterministic()
 
 
 class _Scorer(dict):
