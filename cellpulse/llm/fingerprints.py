@@ -115,11 +115,10 @@ def with_next(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.coalesce(block, F.lit(0)).alias("block"), F.lit(False).alias("ahead"), "doc_id", "text")
     # One row per block reaches the driver: its smallest id.
     firsts = rows.groupBy("block").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("least")).orderBy("block").collect()
-    before = F.lit(None).cast("int")
-    for i, r in enumerate(firsts):
-        before = F.when(F.col("doc_id").eqNullSafe(F.lit(r["least"]["doc_id"])), firsts[i - 1]["block"]).otherwise(before)
-    ahead = (docs.filter(F.col("doc_id").isin([r["least"]["doc_id"] for r in firsts]) | F.col("doc_id").isNull())
-             .select(before.alias("block"), F.lit(True).alias("ahead"), "doc_id", "text").filter(F.col("block").isNotNull()))
+    before = spark.createDataFrame([(r["least"]["doc_id"], firsts[i - 1]["block"]) for i, r in enumerate(firsts)],
+                                   "first_id long, block int")
+    ahead = (docs.join(F.broadcast(before), F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .select("block", F.lit(True).alias("ahead"), docs["doc_id"], docs["text"]))
     return (rows.unionByName(ahead).repartition("block")
             .sortWithinPartitions("block", "ahead", "doc_id", "text"))
 
