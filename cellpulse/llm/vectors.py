@@ -1,17 +1,14 @@
-"""Near-duplicate embeddings by sorted projection passes.
-
-Each pass hashes every vector to the signs of its projections on random
-directions, sorts the vectors by these bits and compares each with the few before
-it. Vectors that point almost the same way share their first bits in most passes,
-so the verified pairs of all passes tie a group together. The direct links inside
-a group are then counted exactly: vectors within half the permitted angle of the
-group's centre are all linked, and only the others are compared one by one.
+"""Near-duplicate embeddings by comparing every pair of vectors.
+
+The vectors are dealt to blocks, and each pair of blocks is compared in one task by
+matrix products, so no link is missed however large or dense the table is. The work
+grows with the square of the number of different vectors. A task reports only how many
+links each vector has in it and one vector that it hangs together with, never the links
+themselves, so large groups stay small to pass on.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +18,11 @@ from cellpulse.llm.components import components
 from cellpulse.llm.staging import stage, table
 
 COSINE = 0.95
-PASSES = 12
-BITS = 48
-NEIGHBOURS = 24
-SEED = 11
+#: Blocks of a small table; larger ones have as many as keep a block within BLOCK_NUMBERS.
+BLOCKS = 8
+BLOCK_NUMBERS = 2**23
+#: Vectors on each side of one matrix product.
+STEP = 1024
 
 
 def _usable(vector: Column) -> Column:
@@ -32,82 +30,63 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _units(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), dtype=np.float64)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+def _units(column: pa.ChunkedArray, length: int) -> np.ndarray:
+    rows = column.combine_chunks().flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(-1, length)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _project(batches):
-    """Each vector once per pass, with its sort key. Vectors of another length get keys of their own."""
-    for batch in batches:
-        lengths = np.array([len(v) for v in batch.column(1)])
-        for length in np.unique(lengths):
-            rows = batch.filter(pa.array(lengths == length))
-            units = _units(rows.column(1))
-            for turn in range(PASSES):
-                planes = np.random.default_rng([SEED, turn, length]).normal(size=(length, BITS))
-                code = (units @ planes > 0) @ (np.int64(1) << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(code), length * PASSES + turn)), pa.array(code), *rows.columns],
-                    ["turn", "code", "vec_id", "embedding"])
+def _tie(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Update ``least``, the least place that each place hangs together with, for links between places a and b."""
+    while True:
+        low, high = np.minimum(least[a], least[b]), np.maximum(least[a], least[b])
+        apart = low != high
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(least, high[apart], low[apart])
+        while (least[least] != least).any():
+            least[:] = least[least]
 
 
 def _compare(cosine: float):
-    def run(batches):
-        last = None
-        for batch in batches:
-            turns = batch.column(0).to_numpy()
-            edges = np.flatnonzero(np.diff(turns)) + 1
-            for a, b in zip([0, *edges], [*edges, len(turns)]):
-                if a == b:
-                    continue
-                ids, units = batch.column(2).slice(a, b - a).to_numpy(), _units(batch.column(3).slice(a, b - a))
-                if last and last[0] == turns[a]:
-                    ids, units = np.concatenate([last[1], ids]), np.concatenate([last[2], units])
-                for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-                    near = np.einsum("ij,ij->i", units[step:], units[:-step]) >= cosine
-                    if near.any():
-                        yield pa.RecordBatch.from_arrays([pa.array(ids[:-step][near]), pa.array(ids[step:][near])], ["a", "b"])
-                last = (turns[a], ids[-NEIGHBOURS:], units[-NEIGHBOURS:])
+    """For two blocks, or one with itself: vec_id, near (its linked vectors) and tied (a vector of its group)."""
+    def run(rows: pa.Table) -> pa.Table:
+        found = []
+        lengths = rows["length"].to_numpy()
+        for length in np.unique(lengths):
+            part = rows.filter(pa.array(lengths == length)).sort_by("block")
+            units, copies, blocks = _units(part["embedding"], length), part["copies"].to_numpy(), part["block"].to_numpy()
+            alone = part["first"][0] == part["second"][0]
+            split = len(units) if alone else np.searchsorted(blocks, part["second"][0].as_py())
+            near, least = np.zeros(len(units), np.int64), np.arange(len(units))
+            for i in range(0, split, STEP):
+                left = slice(i, min(i + STEP, split))
+                for j in range(i if alone else split, len(units), STEP):
+                    linked = units[left] @ units[j:j + STEP].T >= cosine
+                    a, b = np.nonzero(np.triu(linked, 1) if i == j else linked)
+                    a, b = a + i, b + j
+                    np.add.at(near, a, copies[b])
+                    np.add.at(near, b, copies[a])
+                    _tie(least, a, b)
+            some = np.flatnonzero(near)
+            ids = part["vec_id"].combine_chunks()
+            found.append(pa.table({"vec_id": ids.take(pa.array(some)), "near": near[some], "tied": ids.take(pa.array(least[some]))}))
+        return pa.concat_tables(found)
     return run
 
 
-def _dot(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-
-def _unit(vector: Column) -> Column:
-    doubles = F.transform(vector, lambda x: x.cast("double"))
-    largest = F.array_max(F.transform(doubles, F.abs))
-    scaled = F.transform(doubles, lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
-    return F.transform(scaled, lambda x: x / norm)
-
-
-def _count_links(grouped: DataFrame, cosine: float) -> DataFrame:
-    """The linked vectors of each row of ``grouped`` (component, vec_id, copies, embedding): vec_id, near."""
-    members = stage(grouped.withColumn("unit", _unit(F.col("embedding"))).drop("embedding"), "vector-groups")
-    centres = (members.select("component", F.posexplode("unit")).groupBy("component", "pos").agg(F.sum("col").alias("x"))
-               .groupBy("component").agg(F.array_sort(F.collect_list(F.struct("pos", "x"))).alias("c"))
-               .select("component", _unit(F.col("c.x")).alias("centre")))
-    # Slightly less than half the angle, so that rounding never makes a link.
-    inside = math.cos(math.acos(cosine) / 2) + 1e-9
-    members = stage(members.join(centres, "component").withColumn("core", _dot("unit", "centre") >= inside)
-                    .drop("centre"), "vector-groups")
-    cores = members.filter("core").groupBy("component").agg(F.sum("copies").alias("core_copies"))
-    outer = members.filter("not core").select("component", F.col("vec_id").alias("outer_id"),
-                                              F.col("copies").alias("outer_copies"), F.col("unit").alias("outer_unit"))
-    compared = (outer.join(members, "component").filter(F.col("vec_id") != F.col("outer_id"))
-                .filter(_dot("unit", "outer_unit") >= cosine))
-    # An outer vector gains what it is linked with; a core vector gains its outer partners.
-    gained = (compared.select(F.explode(F.array(
-        F.struct(F.col("outer_id").alias("vec_id"), F.col("copies").alias("n")),
-        F.struct(F.col("vec_id"), F.when(F.col("core"), F.col("outer_copies")).otherwise(0).alias("n")))).alias("g"))
-        .groupBy("g.vec_id").agg(F.sum("g.n").alias("gained")))
-    return (members.join(cores, "component", "left").join(gained, "vec_id", "left")
-            .select("vec_id", (F.coalesce("gained", F.lit(0)) + F.when(F.col("core"), F.col("core_copies") - F.col("copies"))
-                               .otherwise(0)).alias("near")))
+def _links(distinct: DataFrame, cosine: float) -> DataFrame:
+    """What ``_compare`` finds for all pairs of blocks of ``distinct`` (vec_id, embedding, copies)."""
+    numbers = distinct.agg(F.sum(F.size("embedding").cast("long"))).first()[0] or 0
+    blocks = max(BLOCKS, -(-numbers // BLOCK_NUMBERS))
+    id_kind = distinct.schema["vec_id"].dataType.simpleString()
+    return (distinct.withColumn("length", F.size("embedding")).withColumn("block", F.pmod(F.xxhash64("embedding"), F.lit(blocks)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+            .select(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                    "block", "length", "vec_id", "copies", "embedding")
+            .repartition(blocks * (blocks + 1) // 2, "first", "second").groupBy("first", "second")
+            .applyInArrow(_compare(cosine), f"vec_id {id_kind}, near long, tied {id_kind}"))
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -122,13 +101,9 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = vectors.select("vec_id", "embedding", (_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).alias("usable"))
     distinct = stage(rows.filter("usable").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                      .select("vec_id", "embedding", "copies"), "vectors")
-    kind, id_kind = (vectors.schema[c].dataType.simpleString() for c in ("embedding", "vec_id"))
-    ordered = (distinct.select("vec_id", "embedding")
-               .mapInArrow(_project, f"turn long, code long, vec_id {id_kind}, embedding {kind}")
-               .repartitionByRange("turn", "code", "vec_id").sortWithinPartitions("turn", "code", "vec_id"))
-    groups = stage(components(ordered.mapInArrow(_compare(cosine), f"a {id_kind}, b {id_kind}").distinct())
-                   .withColumnRenamed("node", "vec_id"), "vector-components")
-    near = _count_links(groups.join(distinct, "vec_id"), cosine)
+    links = stage(_links(distinct, cosine), "vector-links")
+    groups = components(links.select(F.col("vec_id").alias("a"), F.col("tied").alias("b"))).withColumnRenamed("node", "vec_id")
+    near = links.groupBy("vec_id").agg(F.sum("near").alias("near"))
     classes = (distinct.join(groups, "vec_id", "left").join(near, "vec_id", "left")
                .select("embedding", F.coalesce("component", "vec_id").alias("component_id"),
                        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links")))

@@ -133,6 +133,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["kept"] and got[i]["n_links"] == 0 for i in range(91, 97)) and len(got) == 97
 
 
+def test_lone_pairs_are_found_inside_a_dense_topic(spark):
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # Members of one topic are about 0.85 alike; every tenth has a partner at cosine 0.955.
+    members = unit(unit(rng.normal(size=64)) + 0.42 * unit(rng.normal(size=(6000, 64))))
+    aside = rng.normal(size=(600, 64))
+    aside = unit(aside - (aside * members[:600]).sum(axis=1, keepdims=True) * members[:600])
+    x = np.concatenate([members, 0.955 * members[:600] + np.sqrt(1 - 0.955**2) * aside])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in vectors.link_vectors(rows).collect()}
+    assert [got[i]["n_links"] for i in range(len(x))] == ((x @ x.T >= 0.95).sum(axis=1) - 1).tolist()
+    assert all(got[i]["component_id"] == got[6000 + i]["component_id"] for i in range(600))
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(500)]
