@@ -6,7 +6,7 @@ users; the spans of the speaker's own words mark what a model should learn.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellpulse.llm.staging import stage, table
@@ -19,16 +19,30 @@ UNNAMED = "someone"
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Turns with their part: neighbouring turn numbers, split further where many turns share a number."""
-    stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0))
-    placed = turns.withColumn("stretch", stretch).withColumn("tie", F.xxhash64("turn", "speaker", "text"))
+    """Turns with their part: neighbouring turn numbers, cut further by order where many turns share a number.
+
+    The crowded stretches are sorted over all tasks; a turn's place in its stretch is its
+    place in its slice of that order and the turns of the slices before it.
+    """
+    placed = turns.withColumn("stretch", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
     crowds = (placed.groupBy("conv_id", "stretch").agg(F.count("*").alias("n")).filter(F.col("n") > part_turns)
-              .select(F.col("conv_id").alias("crowd_id"), F.col("stretch").alias("crowd_stretch"),
-                      F.ceil(F.col("n") / part_turns).alias("pieces")))
+              .select(F.col("conv_id").alias("crowd_id"), F.col("stretch").alias("crowd_stretch")))
     same = placed["conv_id"].eqNullSafe(crowds["crowd_id"]) & (placed["stretch"] == crowds["crowd_stretch"])
-    return (placed.join(crowds, same, "left")
-            .withColumn("piece", F.pmod("tie", F.coalesce("pieces", F.lit(1))))
-            .select("conv_id", "turn", "speaker", "text", "stretch", "piece"))
+    order = ["conv_id", "stretch", "turn", "speaker", "text"]
+    ranged = stage(placed.join(crowds, same, "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("place", F.monotonically_increasing_id()), "crowded-dialogues")
+    # The upper bits of a place are the number of its slice.
+    ranged = ranged.withColumn("slice", F.shiftright("place", 33))
+    earlier = Window.partitionBy("conv_id", "stretch").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (ranged.groupBy("conv_id", "stretch", "slice").agg(F.count("*").alias("n"), F.min("place").alias("start"))
+              .select(F.col("conv_id").alias("slice_id"), F.col("stretch").alias("slice_stretch"), F.col("slice").alias("slice_number"),
+                      (F.col("start") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("origin")))
+    inside = (ranged["conv_id"].eqNullSafe(slices["slice_id"]) & (ranged["stretch"] == slices["slice_stretch"])
+              & (ranged["slice"] == slices["slice_number"]))
+    cut = ranged.join(slices, inside).withColumn("piece", F.floor((F.col("place") - F.col("origin")) / part_turns))
+    columns = ["conv_id", "turn", "speaker", "text", "stretch", "piece"]
+    return (placed.join(crowds, same, "left_anti").withColumn("piece", F.lit(0).cast("long")).select(*columns)
+            .unionByName(cut.select(*columns)))
 
 
 def _label(speaker: Column, side: Column, narrators) -> Column:

@@ -180,3 +180,15 @@ def test_every_speaker_has_a_side(spark):
     assert set(got) == {"ann", "bob", "cy"}
     assert got["cy"]["text"] == "<user someone>\n?\n<system>\nBe kind.\n<user ann>\nHi\n<user bob>\n\n<assistant>\nHey all\n"
     assert [got["cy"]["text"][s["start"]:s["end"]] for s in got["cy"]["spans"]] == ["Hey all"]
+
+
+def test_crowded_dialogues_are_cut_by_order(spark):
+    # Made-up conversations: one has a single tied turn number, the others only turns of one or no number.
+    tied = [("a", i, "ann" if i % 2 else "bob", f"t{i:03}") for i in range(8)] + [("a", 3, "cy", "t003")]
+    rows = tied + [(c, n, "ann", f"t{i:03}") for c, n in (("b", 5), (None, None)) for i in range(50)]
+    turns = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string").repartition(5)
+    parts = perspectives.render_sides(turns, part_turns=8).filter("side = 'ann'").orderBy("conv_id", "part").collect()
+    for conv in ("a", "b", None):
+        texts = [[t for t in r["text"].split("\n") if t.startswith("t0")] for r in parts if r["conv_id"] == conv]
+        assert sum(texts, []) == sorted(r[3] for r in rows if r[0] == conv)
+        assert {len(t) for t in texts[:-1]} == {8}
