@@ -11,7 +11,9 @@ import os
 import re
 from array import array
 
-CHUNK = re.compile(r"\s*\S+|\s+")
+#: White space as the vocabularies see it: the separators U+001C to U+001F are not part of it.
+SPACE = r"[^\S\x1c-\x1f]"
+CHUNK = re.compile(rf"{SPACE}*[\S\x1c-\x1f]+|{SPACE}+")
 #: Letters that stay single letters in composed form; a run of them is one word to either vocabulary.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A plain word, perhaps on a new line or before punctuation (no apostrophes: they can join a word).

@@ -15,7 +15,7 @@ from cellpulse.llm.staging import tokenizer_file
 from cellpulse.sources.lake import new_run_root
 
 # Made-up texts, some of them deliberately odd.
-TEXTS = ["A short note.", None, "", "  two  spaces\n\nand lines ", "don't <|endoftext|> É ß 12", "word " * 3000, "A short note."]
+TEXTS = ["A short note.", None, "", "  two  spaces\n\nand lines ", "don't <|endoftext|> É ß 12 a\x1c. b,\x1d! \x1e\n.\x1f'", "word " * 3000, "A short note."]
 
 
 @pytest.fixture(scope="module")
