@@ -78,6 +78,19 @@ def test_toxicity_learns_a_marked_word():
     assert scorer.score(None) < 0.5 and toxicity.train([], np.array([]), []).offset < 0
 
 
+def test_long_texts_score_as_in_one_piece():
+    rng = np.random.default_rng(8)
+    width = toxicity.FILTERS * len(toxicity.WIDTHS)
+    model = toxicity.ToxicityModel(rng.normal(size=(toxicity.BUCKETS, toxicity.DIMENSIONS)).astype(np.float32),
+                                   [rng.normal(size=(w, toxicity.DIMENSIONS, toxicity.FILTERS)).astype(np.float32) for w in toxicity.WIDTHS],
+                                   np.zeros(width, np.float32), np.full(width, 1 / width / 100, np.float32), 0.0)
+    whole, cut = toxicity._Responses(model), toxicity._Responses(model)
+    cut.BLOCK = 5
+    for n in range(1, 300):
+        text = " ".join(f"w{chr(97 + a)}{chr(97 + b)}" for a, b in rng.integers(0, 26, (1 + n % 12, 2)))
+        assert cut.score(text) == pytest.approx(whole.score(text), abs=1e-6)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, "word " * (1 + i % 7), ["a", "b", None][i % 3]) for i in range(900)] + [(1000, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
