@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellpulse.llm.sieve import sift
 from cellpulse.llm.staging import stage
 from cellpulse.sources.lake import new_run_root
 
@@ -27,6 +28,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition has a store; space reserved for each would add up.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -104,10 +107,10 @@ def exact_copies(spark: SparkSession, path: str, state: str | None = None,
     rows = _rows(spark.read.schema(wanted).parquet(path), digest)
     large = max(2, int(LARGE_SHARE * (groups.agg(F.sum("copies")).first()[0] or 0)))
 
-    # All hits in full: equal texts meet before the shuffle, and only the content held is expected.
-    hits = rows.join(groups.select("digest", "kept"), "digest")
-    other = stage(hits.groupBy("digest", "text").agg(F.max(F.col("place") == F.col("kept")).alias("held"))
-                  .filter("not held").select("digest", "text"), "other-texts")
+    # All hits in full: equal texts meet before the shuffle, and the last of a digest is the content held.
+    texts = sift(rows, "digest", groups).groupBy("digest", "text").agg(F.max("place").alias("last"))
+    other = stage(texts.join(groups.select("digest", "kept"), "digest").filter(F.col("last") != F.col("kept"))
+                  .select("digest", "text"), "other-texts")
     result = _with_group(rows.withColumn("text_sha256", sha256(F.col("text"))).drop("text"), groups, large)
     if not other.isEmpty():
         result = result.join(other.select("digest"), "digest", "left_anti").unionByName(_told_apart(rows, other))
