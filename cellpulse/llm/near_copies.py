@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.llm.components import components
+from cellpulse.llm.sieve import sift
 from cellpulse.llm.staging import stage, table
 
 SHINGLE = 5
@@ -134,17 +135,17 @@ def _cells(batches):
 def _alike(buckets: DataFrame, pivots: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of a text and a pivot of its bucket that are this similar and not yet in one group.
 
-    Contents travel once for each text and bucket, not for each pair, and only similar pairs leave the join.
+    Texts meet their pivots by id first, so that contents travel once for each pair of them,
+    not for each bucket that they share, and only similar pairs leave the join.
     """
-    texts = buckets.join(contents, "doc_id")
-    others = (pivots.join(contents, "doc_id")
-              .select("bucket", F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component"),
-                      F.col("cells").alias("pivot_cells")))
+    pairs = (buckets.join(pivots.select("bucket", F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component")), "bucket")
+             .filter(F.col("component") != F.col("pivot_component")).select("doc_id", "pivot").distinct())
+    others = contents.select(F.col("doc_id").alias("pivot"), F.col("cells").alias("pivot_cells"))
     together = F.size("cells") + F.size("pivot_cells")
     # common / (together - common) >= similarity, with common worked out once.
     enough = F.size(F.array_intersect("cells", "pivot_cells")) >= together * (similarity / (1 + similarity)) - 1e-6
     sizes = F.least(F.size("cells"), F.size("pivot_cells")) >= similarity * F.greatest(F.size("cells"), F.size("pivot_cells")) - 1e-6
-    return (texts.join(others, "bucket").filter((F.col("component") != F.col("pivot_component")) & sizes & enough)
+    return (pairs.join(contents, "doc_id").join(others, "pivot").filter(sizes & enough)
             .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
 
 
@@ -219,7 +220,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     buckets = distinct.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     buckets = stage(buckets.join(shared, "bucket"), "near-buckets")
-    wanted = docs.select("doc_id", "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = buckets.select("doc_id").distinct()
+    # Not a semi-join: Spark would move that below the sieve, and with it all texts.
+    wanted = sift(docs.select("doc_id", "text"), "doc_id", ids).join(ids, "doc_id")
     contents = stage(wanted.mapInArrow(_cells, f"doc_id {kind}, cells array<int>"), "near-contents")
     groups = _group(buckets, contents, similarity)
     members = usable.join(distinct.select("digest", "first_id"), "digest").select("doc_id", "first_id")
