@@ -37,18 +37,23 @@ def exact_mean(c: str | Column, scale: int = MEAN_SCALE, factor: int = 1) -> Col
 
 
 def mean_rounded(c: str | Column, places: int, factor: int = 1, scale: int = MEAN_SCALE) -> Column:
-    """Aggregate: mean times ``factor``, rounded half away from zero on its exact value.
+    """Aggregate: mean times ``factor``, rounded half away from zero on its exact value."""
+    x = _col(c)
+    d = x.cast(DecimalType(28, scale))
+    return quotient_rounded(F.sum(d if factor == 1 else d * F.lit(factor)), F.count(x), places)
+
 
-    The double mean only proposes a result; whether it is the right one is
+def quotient_rounded(total: Column, n: Column, places: int) -> Column:
+    """A decimal sum divided by a count, rounded half away from zero on its exact value.
+
+    The double quotient only proposes a result; whether it is the right one is
     decided by multiplying back in decimals, so no tie is lost to a double.
     """
-    x = _col(c)
-    total = F.sum(x.cast(DecimalType(28, scale)) * F.lit(factor))
-    count = F.count(x).cast(DecimalType(12, 0))
+    count = n.cast(DecimalType(12, 0))
     size = F.abs(total)
     step = F.lit(Decimal(1).scaleb(-places))
     half = F.lit(Decimal(5).scaleb(-places - 1))
-    near = F.round(size.cast("double") / F.nullif(F.count(x), F.lit(0)), places).cast(DecimalType(20, places))
+    near = F.round(size.cast("double") / F.nullif(n, F.lit(0)), places).cast(DecimalType(20, places))
     exact = (F.when(size >= (near + half) * count, near + step)
               .when(size < (near - half) * count, near - step).otherwise(near))
     return F.when(total < 0, -exact).otherwise(exact).cast("double")

@@ -16,5 +16,9 @@ def daily_pseudonym(number: str | Column, ts: str | Column) -> Column:
     be recovered by enumeration, and the value changes every day. NULL when the
     number or the timestamp is NULL.
     """
-    n = F.col(number) if isinstance(number, str) else number
-    return F.sha2(F.concat(n, date_text(utc_date(ts))), 256)
+    return dated_pseudonym(F.col(number) if isinstance(number, str) else number, utc_date(ts))
+
+
+def dated_pseudonym(number: Column, day: str | Column) -> Column:
+    """The pseudonym that ``daily_pseudonym`` gives the number on this date."""
+    return F.sha2(F.concat(number, date_text(day)), 256)

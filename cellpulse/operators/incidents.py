@@ -32,14 +32,14 @@ def render_incident_reports(findings: DataFrame) -> DataFrame:
     """One Markdown report per finding with an eight-character incident id.
 
     Confidence prints as a whole percent rounded half to even (0.125 gives 12%);
-    an empty or NULL event date prints as N/A. A NULL confidence or action list
-    gives a NULL report.
+    an empty or NULL event date prints as N/A. A confidence or action list that is
+    NULL, or a confidence that is no number, gives a NULL report.
     """
     h = incident_hash()
     inc = F.upper(F.substring(h, 1, 8))
     date_out = F.when(F.col("event_date").isNull() | (F.col("event_date") == ""), F.lit("N/A")) \
                 .otherwise(F.col("event_date"))
-    pct = F.bround(F.col("confidence").cast("string").cast("decimal(38,18)") * 100, 0).cast("long").cast("string")
+    pct = F.bround(F.col("confidence").cast("string").try_cast("decimal(38,18)") * 100, 0).cast("long").cast("string")
     actions = F.array_join(F.transform("recommended_actions", lambda a: F.concat(F.lit("- [ ] "), a)), "\n")
     lines = [
         F.concat(F.lit("# "), F.col("severity"), F.lit(" Incident — "), F.col("cell_id"),

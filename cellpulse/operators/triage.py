@@ -8,11 +8,12 @@ joined back to the requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cellpulse.operators.documents import search_notes
+from cellpulse.operators.traps import traps_by_cell_day
 
 # Keys an anomaly event must carry (a key holding null counts as present).
 REQUIRED_KEYS = ("cell_id", "metric", "value", "date")
@@ -184,3 +185,55 @@ def triage_evidence(requests: DataFrame, health: DataFrame, kpi_gold: DataFrame,
              + (F.size("kpi_trend") > 0).cast("int") + (F.size("notes") > 0).cast("int"))
     return out.withColumn("evidence_count", count.cast("int")) \
               .withColumn("enough_evidence", F.col("evidence_count") >= 2)
+
+
+def add_traps(evidence: DataFrame, traps: DataFrame) -> DataFrame:
+    """``evidence`` with the device traps of each request's cell and day as a fifth source.
+
+    ``trap_storm`` tells whether any of them falls in an hour in which its device sent unusually
+    many. Both evidence columns count the new source. Replayed traps count once.
+    """
+    found = traps_by_cell_day(traps, evidence.select("cell_id", "date"))
+    out = evidence.join(found, ["cell_id", "date"], "left")
+    count = (F.col("evidence_count") + F.col("traps").isNotNull().cast("int")).cast("int")
+    first = [c for c in evidence.columns if c not in ("evidence_count", "enough_evidence")]
+    return (out.withColumn("evidence_count", count)
+               .select(*first, F.coalesce("traps", F.array().cast(found.schema["traps"].dataType)).alias("traps"),
+                       F.coalesce("trap_storm", F.lit(False)).alias("trap_storm"), "evidence_count",
+                       (F.col("evidence_count") >= 2).alias("enough_evidence")))
+
+
+def finding_rules() -> list[tuple[str, Column]]:
+    """The rules that a finding must keep, in the order in which breaches are listed, and when each is broken."""
+    confidence = F.col("confidence")
+    known = confidence.isNotNull() & ~F.isnan("confidence") & confidence.between(0, 1)
+    return [
+        ("severity", ~F.coalesce(F.col("severity").isin("P1", "P2", "P3"), F.lit(False))),
+        ("confidence", ~known),
+        ("actions", ~F.coalesce(F.size("recommended_actions").between(3, 5), F.lit(False))),
+        ("evidence", F.col("evidence_tools") < 2),
+        ("unsupported_confidence", known & (confidence >= 0.9) & ~(F.col("has_trend") & F.col("has_notes"))),
+    ]
+
+
+def audit_findings(findings: DataFrame, health: DataFrame, kpi_gold: DataFrame, notes: DataFrame) -> DataFrame:
+    """Every finding with the evidence that the lake holds for it and the triage rules that it breaks.
+
+    ``has_context``: the cell has a health row on the event date; ``has_trend``: it has any daily
+    row; ``has_notes``: a note names it. Each source is reduced to one row per cell (and day)
+    before it is joined.
+    """
+    cells = _cells(findings)
+    days = health.select(F.col("cell_tower_id").alias("cell_id"), F.col("event_date").alias("day"), F.lit(True).alias("has_context")).distinct()
+    trend = (health.select(F.col("cell_tower_id").alias("cell_id")).unionByName(kpi_gold.select("cell_id")).distinct()
+             .withColumn("has_trend", F.lit(True)))
+    named = (search_notes(notes, cells.withColumnRenamed("cell_id", "keyword"), max_notes=1).filter("rank IS NOT NULL")
+             .select(F.col("keyword").alias("cell_id"), F.lit(True).alias("has_notes")))
+    found = (findings.withColumn("day", _request_day("event_date")).join(days, ["cell_id", "day"], "left")
+             .join(trend, "cell_id", "left").join(named, "cell_id", "left"))
+    sources = ("has_context", "has_trend", "has_notes")
+    found = found.withColumns({c: F.coalesce(c, F.lit(False)) for c in sources})
+    found = found.withColumn("evidence_tools", sum((F.col(c).cast("int") for c in sources), F.lit(0)))
+    broken = F.filter(F.array(*[F.when(when, F.lit(name)) for name, when in finding_rules()]), lambda r: r.isNotNull())
+    return (found.withColumn("violations", broken)
+            .select("finding_id", *sources, "evidence_tools", "violations", (F.size("violations") == 0).alias("accepted")))

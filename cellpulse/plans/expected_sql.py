@@ -333,7 +333,7 @@ UNION ALL SELECT 'callee_hash_is_64_hex_or_null',
   FROM silver_cdr"""
 
 PARSE_TRANSCRIPTS_SQL = """
-SELECT path, decode(content) AS raw_text, regexp_extract(path, '([^/]+)$', 1) AS file_name,
+SELECT path, decode(content, 'replace') AS raw_text, regexp_extract(path, '([^/]+)$', 1) AS file_name,
   TRY_CAST(NULLIF(regexp_extract(path, 'transcripts/(\\d{4}-\\d{2}-\\d{2})/', 1), '') AS DATE) AS file_date,
   regexp_extract(regexp_extract(path, '([^/]+)$', 1), '(CALL-\\d+)', 1) AS call_id,
   length AS file_size_bytes
@@ -421,7 +421,103 @@ SELECT call_id, file_date, file_size_bytes, substring(raw_text, 1, 200) AS text_
 FROM t ORDER BY file_date NULLS FIRST, call_id, path LIMIT 5"""
 
 # Oracle SQL per registered query name.
+_TRAPS_CTE = r"""
+traps AS (
+  SELECT DISTINCT trap_id, device_id, event_time, trap_type,
+    TRY_CAST(CASE WHEN regexp_full_match(left(event_time, 19), '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d') THEN left(event_time, 19) END AS TIMESTAMP) AS seen_at
+  FROM snmp_traps WHERE device_id IS NOT NULL)"""
+
+TRAP_STORM_DEVICES_SQL = f"""
+WITH {_TRAPS_CTE}
+SELECT device_id, timezone('UTC', date_trunc('hour', seen_at)) AS hour_start, count(*) AS trap_count,
+  count(*) FILTER (trap_type = 'LINK_DOWN') AS link_down_traps, count(*) FILTER (trap_type = 'LINK_UP') AS link_up_traps
+FROM traps WHERE seen_at IS NOT NULL GROUP BY ALL HAVING count(*) > 20"""
+
+# Each opening trap looks for the next link-up by itself, and each outage compares all calls of its cell.
+LINK_OUTAGE_IMPACT_SQL = f"""
+WITH {SILVER_CDR_CTE}, {_TRAPS_CTE},
+links AS (SELECT *, lag(trap_type) OVER (PARTITION BY device_id ORDER BY event_time, trap_id) AS before,
+    row_number() OVER (PARTITION BY device_id ORDER BY event_time, trap_id) AS place
+  FROM traps WHERE seen_at IS NOT NULL AND trap_type IN ('LINK_DOWN', 'LINK_UP')),
+opened AS (
+  SELECT d.*, (SELECT min(u.place) FROM links u WHERE u.device_id = d.device_id AND u.trap_type = 'LINK_UP' AND u.place > d.place) AS closing
+  FROM links d WHERE trap_type = 'LINK_DOWN' AND before IS DISTINCT FROM 'LINK_DOWN'),
+outages AS (
+  SELECT o.trap_id, o.device_id, (SELECT max(cell_id) FROM snmp_traps s WHERE s.device_id = o.device_id) AS cell_id,
+    timezone('UTC', o.seen_at) AS started_at, timezone('UTC', u.seen_at) AS ended_at,
+    (SELECT count(*) FROM links d WHERE d.device_id = o.device_id AND d.place >= o.place AND d.trap_type = 'LINK_DOWN'
+      AND (o.closing IS NULL OR d.place < o.closing)) AS down_traps
+  FROM opened o LEFT JOIN links u ON u.device_id = o.device_id AND u.place = o.closing)
+SELECT o.*, CASE WHEN cell_id IS NOT NULL THEN count(c.cdr_id) END AS calls,
+  CASE WHEN cell_id IS NOT NULL THEN count(c.cdr_id) FILTER (c.duration_sec IS NULL) END AS missing_durations,
+  CASE WHEN cell_id IS NOT NULL THEN count(c.cdr_id) FILTER (c.disconnect_reason = 'CONGESTION') END AS congestion_drops
+FROM outages o LEFT JOIN silver_cdr c ON c.cell_tower_id = o.cell_id AND c.start_timestamp >= o.started_at
+  AND (o.ended_at IS NULL OR c.start_timestamp < o.ended_at)
+GROUP BY trap_id, device_id, cell_id, started_at, ended_at, down_traps"""
+
+# Every day is compared with all days before it.
+NULL_RATE_BACKTEST_SQL = f"""
+WITH {HEALTH_CTE},
+baseline AS (
+  SELECT d.event_date, d.cell_tower_id, any_value(d.null_rate_duration) AS observed, avg(b.null_rate_duration) AS mean,
+    CASE WHEN min(b.null_rate_duration) < max(b.null_rate_duration) THEN stddev_samp(b.null_rate_duration) END AS deviation
+  FROM health d JOIN health b ON b.cell_tower_id = d.cell_tower_id AND b.event_date < d.event_date
+  GROUP BY ALL HAVING count(*) >= 3),
+notes AS (
+  SELECT TRY_CAST(regexp_extract(path, 'noc_notes/(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1) AS DATE) AS day,
+    regexp_extract(decode(content, 'replace'), 'DEVICES:\\s*(.+)', 1) AS devices FROM noc_notes),
+noted AS (SELECT DISTINCT day, trim(unnest(string_split(devices, ',')), E' \t\r\n') AS cell FROM notes),
+rows AS (
+  SELECT h.event_date, (observed - mean) / deviation AS z, n.cell
+  FROM health h LEFT JOIN baseline USING (event_date, cell_tower_id) LEFT JOIN noted n ON n.day = h.event_date AND n.cell = h.cell_tower_id)
+SELECT event_date, count(z) AS scored_cells, count(*) FILTER (abs(z) >= 5) AS p1_cells,
+  count(*) FILTER (abs(z) >= 3 AND abs(z) < 5) AS p2_cells, count(*) FILTER (abs(z) >= 2 AND abs(z) < 3) AS p3_cells,
+  count(cell) AS noted_cells, count(cell) FILTER (abs(z) >= 2) AS flagged_noted_cells
+FROM rows GROUP BY event_date"""
+
+LATEST_CUSTOMERS_SQL = """
+SELECT DISTINCT * EXCLUDE (landing_file) FROM subscribers s
+WHERE updated_at = (SELECT max(updated_at) FROM subscribers n WHERE n.subscriber_id = s.subscriber_id)"""
+
+SEGMENT_EXPERIENCE_SQL = f"""
+WITH {SILVER_CDR_CTE.replace("EXCLUDE (caller_msisdn, callee_msisdn)", "EXCLUDE (callee_msisdn)")},
+newest AS ({LATEST_CUSTOMERS_SQL}),
+owners AS (SELECT trim(msisdn) AS number, arg_max(struct_pack(segment, home_region), struct_pack(updated_at, subscriber_id)) AS owner
+  FROM newest WHERE msisdn IS NOT NULL GROUP BY ALL)
+SELECT event_date, owner.segment AS segment, owner.home_region AS home_region,
+  count(DISTINCT caller_msisdn_hashed) AS active_subscribers, count(*) AS total_calls,
+  {_rounded_mean('duration_sec', 1)} AS avg_call_duration_sec,
+  {_r("sum(CAST(disconnect_reason = 'CONGESTION' AS INT)) * 100.0 / count(*)", 2)} AS network_drop_rate_pct,
+  sum(CAST(roaming_flag AS INT))::BIGINT AS roaming_calls, {_rounded_mean('data_volume_mb', 3)} AS avg_data_volume_mb,
+  sum(CAST(call_type = 'VOICE' AS INT))::BIGINT AS voice_calls, sum(CAST(call_type = 'DATA' AS INT))::BIGINT AS data_sessions,
+  sum(CAST(call_type = 'SMS' AS INT))::BIGINT AS sms_count
+FROM silver_cdr LEFT JOIN owners ON trim(caller_msisdn) = number GROUP BY ALL"""
+
+AUDIT_INCIDENT_FINDINGS_SQL = f"""
+WITH {HEALTH_CTE}, {KPI_GOLD_CTE},
+found AS (
+  SELECT *, EXISTS (SELECT 1 FROM health h WHERE cell_tower_id = cell_id AND CAST(h.event_date AS VARCHAR) = f.event_date) AS has_context,
+    EXISTS (SELECT 1 FROM health WHERE cell_tower_id = cell_id) OR EXISTS (SELECT 1 FROM kpi_gold k WHERE k.cell_id = f.cell_id) AS has_trend,
+    EXISTS (SELECT 1 FROM noc_notes WHERE path LIKE '%.txt' AND contains(lower(decode(content, 'replace')), lower(f.cell_id))) AS has_notes
+  FROM incident_findings f),
+counted AS (SELECT *, has_context::INT + has_trend::INT + has_notes::INT AS evidence_tools,
+    coalesce(NOT isnan(confidence) AND confidence BETWEEN 0 AND 1, false) AS known FROM found),
+audited AS (
+  SELECT *, list_filter([
+    CASE WHEN severity NOT IN ('P1', 'P2', 'P3') THEN 'severity' END, CASE WHEN NOT known THEN 'confidence' END,
+    CASE WHEN coalesce(len(recommended_actions), 0) NOT BETWEEN 3 AND 5 THEN 'actions' END,
+    CASE WHEN evidence_tools < 2 THEN 'evidence' END,
+    CASE WHEN known AND confidence >= 0.9 AND NOT (has_trend AND has_notes) THEN 'unsupported_confidence' END], lambda r: r IS NOT NULL) AS violations
+  FROM counted)
+SELECT finding_id, has_context, has_trend, has_notes, evidence_tools, violations, len(violations) = 0 AS accepted FROM audited"""
+
 ORACLE_SQL = {
+    "trap_storm_devices": TRAP_STORM_DEVICES_SQL,
+    "link_outage_impact": LINK_OUTAGE_IMPACT_SQL,
+    "null_rate_backtest": NULL_RATE_BACKTEST_SQL,
+    "bronze_customers_latest": LATEST_CUSTOMERS_SQL,
+    "gold_segment_experience_refresh": SEGMENT_EXPERIENCE_SQL,
+    "audit_incident_findings": AUDIT_INCIDENT_FINDINGS_SQL,
     "cdr_quality_gate": CDR_QUALITY_GATE_SQL,
     "kpi_quality_gate": KPI_QUALITY_GATE_SQL,
     "dedup_cdr_by_key": DEDUP_CDR_SQL,

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.operators import anomaly, cleaning, documents, incidents, quality, reports, rollups, triage
+from cellpulse.operators import (anomaly, backtest, cleaning, customers, documents, incidents, quality, reports, rollups, traps,
+                                 triage)
 from cellpulse.plans import alerts, dashboard, refresh, silver
 from cellpulse.plans import incidents as incident_plan
 from cellpulse.plans import triage as triage_plan
@@ -176,6 +177,12 @@ def anomalies_to_requests(spark: SparkSession, source_dir: str, as_of: str = SCO
         anomaly.call_setup_anomalies(_kpi_gold(spark, source_dir), as_of))
 
 
+def null_rate_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The null-rate detector replayed on every day, beside the cells that engineers noted."""
+    notes = documents.parse_noc_notes(raw.read_raw(spark, source_dir, raw.NOTES))
+    return backtest.null_rate_backtest(_health(spark, source_dir), notes)
+
+
 # -- reports ------------------------------------------------------------------
 
 def cell_health_trend(spark: SparkSession, source_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
@@ -318,6 +325,22 @@ def gold_customer_experience_refresh(spark: SparkSession, source_dir: str) -> Da
     return _gold_refresh(spark, source_dir, refresh.GOLD_EXPERIENCE)
 
 
+def bronze_customers_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest version of every subscriber."""
+    return customers.latest_customers(raw.read_raw(spark, source_dir, raw.SUBSCRIBERS))
+
+
+def gold_segment_experience_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored daily experience table per customer segment and home region."""
+    return refresh.refresh_segment_experience(_lake(spark, "gold"), raw.read_raw(spark, source_dir, raw.CDR),
+                                              raw.read_raw(spark, source_dir, raw.SUBSCRIBERS))
+
+
+def silver_transcripts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored transcript table without phone numbers."""
+    return refresh.refresh_silver_transcripts(_lake(spark, "silver-transcripts"), raw.read_raw(spark, source_dir, raw.TRANSCRIPTS))
+
+
 def cluster_gold_by_cell(spark: SparkSession, source_dir: str) -> DataFrame:
     """The health table stored by day with rows in cell order, read back."""
     lake = _lake(spark, "cluster")
@@ -415,6 +438,29 @@ def triage_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
                                   _kpi_gold(spark, source_dir), _notes(spark, source_dir))
 
 
+def trap_storm_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices and hours with unusually many traps."""
+    return traps.trap_storms(raw.read_raw(spark, source_dir, raw.TRAPS))
+
+
+def link_outage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link outages per device with the calls that began on its cell meanwhile."""
+    outages = traps.link_outages(raw.read_raw(spark, source_dir, raw.TRAPS))
+    shared_dir(spark)
+    return traps.outage_impact(outages.checkpoint(), _silver_cdr(spark, source_dir))
+
+
+def triage_evidence_traps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The evidence of every valid request, device traps included."""
+    return triage.add_traps(triage_evidence(spark, source_dir), raw.read_raw(spark, source_dir, raw.TRAPS))
+
+
+def audit_incident_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every finding checked against the triage rules and the evidence in the lake."""
+    return triage.audit_findings(raw.read_raw(spark, source_dir, raw.FINDINGS), _health(spark, source_dir),
+                                 _kpi_gold(spark, source_dir), _notes(spark, source_dir))
+
+
 def triage_batch(spark: SparkSession, source_dir: str, as_of: str = SCORING_DATE) -> DataFrame:
     """Detection through stored evidence in one job."""
     lake = _lake(spark, "triage")

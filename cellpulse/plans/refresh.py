@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.operators import quality, rollups
+from cellpulse.operators import customers, documents, quality, rollups
 from cellpulse.operators.cleaning import tie_breakers as _tie_breakers
 from cellpulse.plans import silver
 from cellpulse.sources.lake import Lake
@@ -100,10 +100,10 @@ def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "la
     The event days rewritten are appended to ``touched_days`` when given.
     """
     quarantine_rejects(lake, bronze, quality.CDR_REQUIRED, "cdr", run_ts, arrival)
-    rows = tag_pii(silver.silver_cdr(bronze, arrival)).checkpoint()
-    check_silver_invariants(bronze, rows)
-    days = lake.upsert(rows, "silver", "cdr", silver.CDR_KEY, materialized=True,
-                       order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
+    with lake.written(tag_pii(silver.silver_cdr(bronze, arrival)), "cdr") as rows:
+        check_silver_invariants(bronze, rows)
+        days = lake.upsert(rows, "silver", "cdr", silver.CDR_KEY, materialized=True,
+                           order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
     if touched_days is not None:
         touched_days.extend(days)
     return _in_order(lake.read("silver", "cdr"), rows)
@@ -144,6 +144,29 @@ def refresh_gold(lake: Lake, tables=GOLD_TABLES) -> dict[str, DataFrame]:
     return {name: _in_order(lake.read("gold", name), df) for name, df in built.items()}
 
 
+GOLD_SEGMENTS = "segment_experience_daily"
+
+
+def refresh_segment_experience(lake: Lake, bronze_cdr: DataFrame, bronze_customers: DataFrame,
+                               arrival: str = "landing_file") -> DataFrame:
+    """Rebuild the daily experience per customer segment and home region, data and schema.
+
+    Silver holds no raw numbers, so the calls are cleaned anew from bronze with the caller's number
+    beside its pseudonym. Only the sums per segment and region are stored.
+    """
+    calls = silver.silver_cdr(bronze_cdr.withColumn(customers.CALLER, F.trim("caller_msisdn")), arrival)
+    table = customers.segment_experience_daily(calls, bronze_customers)
+    lake.overwrite(table, "gold", GOLD_SEGMENTS)
+    return _in_order(lake.read("gold", GOLD_SEGMENTS), table)
+
+
+def refresh_silver_transcripts(lake: Lake, files: DataFrame) -> DataFrame:
+    """Store the transcripts with phone numbers masked; a rerun changes nothing."""
+    table = documents.mask_transcripts(documents.parse_transcripts(files))
+    lake.overwrite(table, "silver", "transcripts")
+    return lake.read("silver", "transcripts")
+
+
 def _days_filter(days):
     listed = [d for d in days if d is not None]
     cond = F.col("event_date").isin(listed) if listed else F.lit(False)
@@ -235,7 +258,8 @@ def run_daily_refresh(spark: SparkSession, lake: Lake, landing_root: str, run_da
     ingest.ingest_all(spark, lake, landing_root, run_date)
     # Marked before silver changes and cleared after gold: a run that finds the mark rebuilds gold in full.
     interrupted = lake.progress(GOLD_BEHIND) == 1
-    lake.set_progress(GOLD_BEHIND, 1)
+    if not interrupted:  # written anew, it could be lost halfway
+        lake.set_progress(GOLD_BEHIND, 1)
     cdr_days, kpi_days = [], []
     merge_new_bronze(lake, "cdr", lambda rows: refresh_silver_cdr(
         lake, rows, run_ts, arrival="source_file", touched_days=cdr_days))

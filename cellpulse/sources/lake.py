@@ -21,6 +21,7 @@ import datetime as _dt
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -258,6 +259,17 @@ class Lake:
         out.write.mode("append").parquet(self.path(layer, name))
         return new.count()
 
+    @contextmanager
+    def written(self, rows: DataFrame, name: str):
+        """``rows`` written once as Parquet and read back; the files are removed when the block ends."""
+        path = f"{new_run_root(self.spark, 'merge')}-{name}"
+        rows.write.parquet(path)
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(path)
+        finally:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
     def upsert(self, source: DataFrame, layer: str, name: str, keys, day: str = "event_date",
                order: list[Column] | None = None, cluster_by=None, materialized: bool = False) -> list:
         """Merge ``source`` into a table stored by ``day`` on ``keys``; returns the days rewritten.
@@ -268,12 +280,18 @@ class Lake:
         version under that order wins instead of the source. ``materialized``
         says the source is already checkpointed.
         """
-        keys = list(keys)
-        src = source if materialized else source.checkpoint()
+        if materialized:
+            return self._merge(source, layer, name, list(keys), day, order, cluster_by)
+        with self.written(source, name) as src:
+            return self._merge(src, layer, name, list(keys), day, order, cluster_by)
+
+    def _merge(self, src: DataFrame, layer: str, name: str, keys: list, day: str, order, cluster_by) -> list:
         target = self.read(layer, name)
         if target is None:
-            self.overwrite(src, layer, name, partition_by=[day], cluster_by=cluster_by)
-            return [r[0] for r in src.select(day).distinct().collect()]
+            # Dealt by day, so that a first load does not leave a file per day and task.
+            days = [r[0] for r in src.select(day).distinct().collect()]
+            self.replace_days(src, layer, name, days, day, cluster_by=cluster_by, balance_by=keys)
+            return days
         src_keys = src.select(*keys).distinct()
         matched_days = target.join(src_keys, keys, "left_semi").select(day)
         # Days are bounded by the calendar, not by the data. As literals they prune the stored days.
@@ -285,8 +303,8 @@ class Lake:
                 src, allowMissingColumns=True)
         else:
             merged = latest_per_key(in_affected.unionByName(src, allowMissingColumns=True), keys, order)
-        self.replace_days(merged.checkpoint(), layer, name, days, day,
-                          cluster_by=cluster_by, balance_by=keys)
+        with self.written(merged, name) as rows:
+            self.replace_days(rows, layer, name, days, day, cluster_by=cluster_by, balance_by=keys)
         return days
 
     def replace_days(self, rows: DataFrame, layer: str, name: str, days, day: str = "event_date",

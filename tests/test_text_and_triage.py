@@ -118,24 +118,31 @@ def python_search(notes, keywords, k=3):
     return sorted(out, key=lambda r: (r[0], r[1] or 0))
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "substrings"])
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
-def test_note_search_matches_python(spark, data_root, folder, strategy):
+def test_note_search_matches_python(spark, data_root, folder):
     files = raw.read_raw(spark, os.path.join(data_root, folder), raw.NOTES)
     notes = {r["path"]: bytes(r["content"]).decode("utf-8", errors="replace")
              for r in files.collect() if r["path"].endswith(".txt")}
     keywords = ["congestion", "Fibre cut", "CELL_000087", "", "cell_1000", "zzz-not-there", "ENGINEER"]
     kw = spark.createDataFrame([(k,) for k in keywords], "keyword string")
-    got = documents.search_notes(documents.searchable_notes(files), kw, strategy=strategy).collect()
+    got = documents.search_notes(documents.searchable_notes(files), kw).collect()
     got = sorted([tuple(r) for r in got], key=lambda r: (r[0], r[1] or 0))
     assert got == python_search(notes, keywords)
 
 
+def test_thousands_of_keywords_take_the_plan_of_a_few(spark):
+    notes = {f"n{i:03}.txt": f"Cell_{i:06} is down near Straße {i % 7}\nİstanbul; a rather long tail of words, number {i}." for i in range(60)}
+    keywords = [f"CELL_{i:06}" for i in range(5000)] + ["a rather long tail of words, number 7", "a rather long tail of woods", "STRASSE", "straße 3", "x" * 300, ""]
+    table = spark.createDataFrame(list(notes.items()), "path string, text string")
+    got = documents.search_notes(table, spark.createDataFrame([(k,) for k in keywords], "keyword string")).collect()
+    assert sorted([tuple(r) for r in got], key=lambda r: (r[0], r[1] or 0)) == python_search(notes, keywords)
+
+
 def python_report(f):
     """Plain-Python rendering of one finding."""
     key = "|".join([f["cell_id"], f["event_date"] or "", f["severity"], f["root_cause_hypothesis"]])
     inc = hashlib.sha256(key.encode()).hexdigest()[:8].upper()
-    if f["confidence"] is None or f["recommended_actions"] is None:
+    if f["confidence"] is None or f["confidence"] != f["confidence"] or f["recommended_actions"] is None:
         return inc, None
     detected = f["detected_at"].strftime("%Y-%m-%dT%H:%M:%SZ")
     actions = "\n".join(f"- [ ] {a}" for a in f["recommended_actions"])
