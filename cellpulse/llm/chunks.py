@@ -30,7 +30,6 @@ class _Known(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         letters = [c for c in map(chr, range(256)) if re.match(f"[{LETTERS}]", c)]
         self.spelling = {ord(c): self._symbols(c) for c in letters}

@@ -133,8 +133,9 @@ def _compare(batches):
 
     def flush():
         columns = list(zip(*out))
-        kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()]
-        names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+        kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.list_(pa.int64())]
+        names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+                 "positions"]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     done = None
@@ -142,20 +143,20 @@ def _compare(batches):
         if ahead and block == done:
             continue  # a repeated id: only its first row follows the block
         text = text or ""
-        mark = winnow(text)[0]
+        mark, places = winnow(text)
         if waiting is not None:
-            own_id, own, own_mark = waiting
+            own_id, own, own_mark, own_places = waiting
             half = len(own) // 2
             edited = own[:len(own) - half] + text[:half]
             edited_mark = winnow(edited)[0]
             out.append((own_id, len(own), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
                         own_mark.tobytes().hex(), edited_mark.tobytes().hex(),
-                        likeness(own_mark, edited_mark), likeness(own_mark, mark)))
+                        likeness(own_mark, edited_mark), likeness(own_mark, mark), own_places))
             if len(out) == 1000:
                 yield flush()
                 out = []
         done = block if ahead else None
-        waiting = None if ahead else (doc_id, text, mark)
+        waiting = None if ahead else (doc_id, text, mark, places)
     if out:
         yield flush()
 
@@ -166,13 +167,14 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     The second half (rounded down) gives way to the beginning of the next document in
     ascending doc_id; the first follows the last. Returns doc_id, n_chars, the edited
     text's SHA-256, both fingerprints (8 hex digits a hash) and how alike the
-    document's fingerprint is to the edited text's and to the next document's. Null
+    document's fingerprint is to the edited text's and to the next document's, and where
+    in the text each hash of its fingerprint lies. Null
     texts count as empty, null ids come first, and rows that share an id follow each
     other by text.
     """
     return with_next(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                  "near_edited double, near_next double")
+                  "near_edited double, near_next double, positions array<long>")
 
 
 def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:

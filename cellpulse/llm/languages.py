@@ -9,6 +9,7 @@ that the model knows speak instead. A text gets the language with the highest su
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,7 +27,9 @@ LONGEST_GRAM = 4
 KNOWN_SHARE = 4e-6
 #: Longer letter runs are read as several words.
 WORD_LETTERS = 40
-WORD = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
+#: What Python counts as part of a word, although it is neither a letter nor a digit: fractions, raised digits and the like.
+SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{SIGNS}]{{1,{WORD_LETTERS}}}")
 SMOOTHING = 0.5
 REMEMBERED_WORDS = 400_000
 
@@ -124,7 +127,7 @@ def fit(docs: DataFrame, known_share: float = KNOWN_SHARE) -> LanguageModel:
     """
     counts = stage(count_grams(docs.select("text", "lang").dropna()), "language-grams")
     totals = counts.groupBy("n", "lang").agg(F.sum("times").alias("total"), F.count("*").alias("kinds"))
-    common = (counts.join(totals, ["n", "lang"]).groupBy("n", "gram")
+    common = (counts.join(F.broadcast(totals), ["n", "lang"]).groupBy("n", "gram")
               .agg(F.collect_list(F.struct("lang", "times")).alias("by_lang"),
                    F.max(F.col("times") / F.col("total")).alias("share"))
               .filter(F.col("share") >= known_share).select("n", "gram", "by_lang"))

@@ -19,29 +19,27 @@ UNNAMED = "someone"
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Turns with their part: neighbouring turn numbers, cut further by order where many turns share a number.
+    """Turns with their part: only dialogues of more than ``part_turns`` turns are cut, by the running count of turns.
 
-    The crowded stretches are sorted over all tasks; a turn's place in its stretch is its
+    The long dialogues are sorted over all tasks; a turn's place in its dialogue is its
     place in its slice of that order and the turns of the slices before it.
     """
-    placed = turns.withColumn("stretch", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
-    crowds = (placed.groupBy("conv_id", "stretch").agg(F.count("*").alias("n")).filter(F.col("n") > part_turns)
-              .select(F.col("conv_id").alias("crowd_id"), F.col("stretch").alias("crowd_stretch")))
-    same = placed["conv_id"].eqNullSafe(crowds["crowd_id"]) & (placed["stretch"] == crowds["crowd_stretch"])
-    order = ["conv_id", "stretch", "turn", "speaker", "text"]
-    ranged = stage(placed.join(crowds, same, "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
-                   .withColumn("place", F.monotonically_increasing_id()), "crowded-dialogues")
+    long = (turns.groupBy("conv_id").agg(F.count("*").alias("n")).filter(F.col("n") > part_turns)
+            .select(F.col("conv_id").alias("long_id")))
+    same = turns["conv_id"].eqNullSafe(long["long_id"])
+    order = ["conv_id", "turn", "speaker", "text"]
+    ranged = stage(turns.join(long, same, "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("place", F.monotonically_increasing_id()), "long-dialogues")
     # The upper bits of a place are the number of its slice.
     ranged = ranged.withColumn("slice", F.shiftright("place", 33))
-    earlier = Window.partitionBy("conv_id", "stretch").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (ranged.groupBy("conv_id", "stretch", "slice").agg(F.count("*").alias("n"), F.min("place").alias("start"))
-              .select(F.col("conv_id").alias("slice_id"), F.col("stretch").alias("slice_stretch"), F.col("slice").alias("slice_number"),
+    earlier = Window.partitionBy("conv_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (ranged.groupBy("conv_id", "slice").agg(F.count("*").alias("n"), F.min("place").alias("start"))
+              .select(F.col("conv_id").alias("slice_id"), F.col("slice").alias("slice_number"),
                       (F.col("start") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("origin")))
-    inside = (ranged["conv_id"].eqNullSafe(slices["slice_id"]) & (ranged["stretch"] == slices["slice_stretch"])
-              & (ranged["slice"] == slices["slice_number"]))
-    cut = ranged.join(slices, inside).withColumn("piece", F.floor((F.col("place") - F.col("origin")) / part_turns))
-    columns = ["conv_id", "turn", "speaker", "text", "stretch", "piece"]
-    return (placed.join(crowds, same, "left_anti").withColumn("piece", F.lit(0).cast("long")).select(*columns)
+    inside = ranged["conv_id"].eqNullSafe(slices["slice_id"]) & (ranged["slice"] == slices["slice_number"])
+    cut = ranged.join(slices, inside).withColumn("part", F.floor((F.col("place") - F.col("origin")) / part_turns))
+    columns = ["conv_id", "turn", "speaker", "text", "part"]
+    return (turns.join(long, same, "left_anti").withColumn("part", F.lit(0).cast("long")).select(*columns)
             .unionByName(cut.select(*columns)))
 
 
@@ -64,7 +62,7 @@ def render_sides(turns: DataFrame, narrators=NARRATORS, part_turns: int = PART_T
     distinct = stage(rows.distinct(), "dialogues")
     sides = (distinct.filter(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*narrators))
              .select(F.col("conv_id").alias("side_id"), F.col("speaker").alias("side")).distinct())
-    parts = (_parts(distinct, part_turns).groupBy("conv_id", "stretch", "piece")
+    parts = (_parts(distinct, part_turns).groupBy("conv_id", "part")
              .agg(F.array_sort(F.collect_list(F.struct(F.col("turn").isNotNull().alias("numbered"), "turn", "speaker", "text")))
                   .alias("turns")))
     head = lambda t: F.concat(F.lit("<"), _label(t["speaker"], F.col("side"), narrators), F.lit(">\n"))
@@ -75,9 +73,8 @@ def render_sides(turns: DataFrame, narrators=NARRATORS, part_turns: int = PART_T
     spans = F.filter(F.transform("turns", lambda t, i: F.when(t["speaker"] == F.col("side"), F.struct(
         (F.get("ends", i + 1) - 1 - F.length(t["text"])).alias("start"), (F.get("ends", i + 1) - 1).alias("end")))),
         lambda s: s.isNotNull())
-    part = F.struct("stretch", "piece").alias("part")
     return (parts.join(sides, parts["conv_id"].eqNullSafe(sides["side_id"])).withColumn("ends", ends)
-            .select("conv_id", "side", part,
+            .select("conv_id", "side", "part",
                     F.array_join(F.transform("turns", lambda t: F.concat(head(t), t["text"], F.lit("\n"))), "").alias("text"),
                     spans.alias("spans")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from array import array
 
@@ -26,7 +27,6 @@ def docs(spark):
 
 def expected_ids(name, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return {i: array("I", tokenizer.encode(t or "", add_special_tokens=False).ids + [end]) for i, t in enumerate(TEXTS)}
 
 
@@ -60,9 +60,9 @@ def test_perfect_hash_is_minimal_and_complete():
 def test_languages_of_odd_texts(spark):
     rows = [("the cat and the dog", "en"), ("der hund und die katze", "de"), ("x", None), (None, "en")]
     model = languages.fit(spark.createDataFrame(rows, "text string, lang string"))
-    asked = spark.createDataFrame([("the dogs",), ("die hunde",), (None,), ("12 !",)], "text string")
+    asked = spark.createDataFrame([("the dogs",), ("die hunde",), (None,), ("12 !",), ("½ ² 12 ①",)], "text string")
     found = [r[0] for r in asked.select(model.predictor()("text").alias("p")).collect()]
-    assert [p["lang_pred"] for p in found] == ["en", "de", "und", "und"] and found[3]["score"] == 0
+    assert [p["lang_pred"] for p in found] == ["en", "de", "und", "und", "und"] and found[3]["score"] == 0
     assert languages.fit(asked.selectExpr("text", "string(null) lang")).languages == []
 
 
@@ -123,6 +123,13 @@ def test_neighbours_follow_ids_around_the_table(spark, docs):
     rows = fingerprints.compare_neighbours(docs).orderBy("doc_id").collect()
     assert [r["n_chars"] for r in rows] == [len(t or "") for t in TEXTS]
     assert rows[0]["fingerprint"] == rows[6]["fingerprint"] and rows[6]["near_next"] == 1.0
+    marked = {r["doc_id"]: r for r in fingerprints.fingerprint(docs).collect()}
+    for r, after in zip(rows, rows[1:] + rows[:1]):
+        text, follower = TEXTS[r["doc_id"]] or "", TEXTS[after["doc_id"]] or ""
+        edited = text[:len(text) - len(text) // 2] + follower[:len(text) // 2]
+        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert r["near_edited"] == fingerprints.likeness(fingerprints.winnow(text)[0], fingerprints.winnow(edited)[0])
+        assert r["positions"] == marked[r["doc_id"]]["positions"] and 8 * len(r["positions"]) == len(r["fingerprint"])
 
 
 def test_urls(spark):
@@ -195,6 +202,13 @@ def test_every_speaker_has_a_side(spark):
     assert [got["cy"]["text"][s["start"]:s["end"]] for s in got["cy"]["spans"]] == ["Hey all"]
 
 
+def test_short_dialogues_stay_whole_whatever_their_turn_numbers(spark):
+    # Made-up conversations around a multiple of the part's length, and with times as turn numbers.
+    rows = [(c, start + i * step, "ann" if i % 2 else "bob", f"t{i}") for c, start, step in ((1, 127, 1), (2, 1741000000, 3600)) for i in range(3)]
+    got = perspectives.render_sides(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(got) == 4 and all(all(f"t{i}\n" in r["text"] for i in range(3)) for r in got)
+
+
 def test_crowded_dialogues_are_cut_by_order(spark):
     # Made-up conversations: one has a single tied turn number, the others only turns of one or no number.
     tied = [("a", i, "ann" if i % 2 else "bob", f"t{i:03}") for i in range(8)] + [("a", 3, "cy", "t003")]
