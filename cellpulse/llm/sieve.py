@@ -18,7 +18,8 @@ def sift(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     the same size.
     """
     bit = F.pmod(F.xxhash64(key), F.lit(BITS))
-    sieve = (wanted.select(F.floor(bit / MAP_BITS).alias("sieve_part"), (bit % MAP_BITS).alias("bit"))
+    # Dealt by part first: a task then builds a few bitmaps whole, instead of a piece of every one.
+    sieve = (wanted.select(F.floor(bit / MAP_BITS).alias("sieve_part"), (bit % MAP_BITS).alias("bit")).repartition("sieve_part")
              .groupBy("sieve_part").agg(F.bitmap_construct_agg("bit").alias("sieve_bits")))
     byte = F.conv(F.hex(F.substring("sieve_bits", F.floor(bit % MAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     inside = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
