@@ -33,13 +33,13 @@ def drain(spark, lake, root):
 
 def test_new_columns_and_values_survive(spark, tmp_path):
     root, lake = str(tmp_path / "my landing"), Lake(spark, new_run_root(spark, "lossless"))
-    land(root, "a 1.json", [{"cell_id": "A", "x": 1.5, "users": 3, "late": None}])
+    land(root, "a 1.json", [{"cell_id": "A", "x": 1.5, "rrc_connected_users": 3, "late": None}])
     first = drain(spark, lake, root).collect()
     assert first[0]["source_file"] == "my landing/kpi/2025-03-01/a 1.json"
-    land(root, "b.json", [{"cell_id": "B", "x": 2, "users": 4, "late": 7.5, "extra": "new"}], modified=time.time() - 30 * 86400)
+    land(root, "b.json", [{"cell_id": "B", "x": 2, "rrc_connected_users": 4, "late": 7.5, "extra": "new"}], modified=time.time() - 30 * 86400)
     rows = {r["cell_id"]: r for r in drain(spark, lake, root).collect()}
     assert (rows["B"]["x"], rows["B"]["late"], rows["B"]["extra"], rows["A"]["extra"]) == (2.0, 7.5, "new", None)
-    land(root, "c.json", [{"cell_id": "C", "users": 12.5}])
+    land(root, "c.json", [{"cell_id": "C", "rrc_connected_users": 12.5}])
     with pytest.raises(Exception, match="changes type"):
         drain(spark, lake, root)
 
