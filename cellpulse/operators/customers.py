@@ -1,8 +1,8 @@
-"""Subscribers' newest versions, and the calls of their segments and regions."""
+"""Subscribers' newest versions and their history, and the calls of their segments and regions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -21,6 +21,24 @@ def latest_customers(customers: DataFrame) -> DataFrame:
     return latest_per_key(customers, ["subscriber_id"], order)
 
 
+#: What a subscriber's history follows.
+CUSTOMER_STATE = ("plan_code", "segment", "home_region", "status")
+
+
+def customer_periods(customers: DataFrame) -> DataFrame:
+    """One row per period in which a subscriber's plan, segment, region and status stayed the same.
+
+    Periods of a subscriber neither overlap nor leave gaps; the last has no ``valid_to``. A value
+    that returns after a change begins a new period. Names, numbers and birth dates are not carried.
+    """
+    versions = customers.select("subscriber_id", "updated_at", *CUSTOMER_STATE).dropDuplicates(["subscriber_id", "updated_at"])
+    in_time = Window.partitionBy("subscriber_id").orderBy("updated_at")
+    state = F.struct(*CUSTOMER_STATE)
+    changes = versions.withColumn("before", F.lag(state).over(in_time)).filter(~F.col("before").eqNullSafe(state))
+    return (changes.select("subscriber_id", *CUSTOMER_STATE, F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_time).alias("valid_to"))
+            .withColumn("is_current", F.col("valid_to").isNull()))
+
+
 def number_owners(latest: DataFrame) -> DataFrame:
     """Segment and home region of each phone number's owner: the subscriber updated last, then the greatest id."""
     numbers = latest.withColumn(CALLER, F.trim("msisdn")).filter(F.col(CALLER).isNotNull())

@@ -90,6 +90,28 @@ def valid_requests(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("valid"))
 
 
+def triage_backlog(requests: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every posted anomaly once, with its retries and the first finding that answers it.
+
+    Valid requests that agree in cell, metric and date are one anomaly. A finding of its cell and
+    day answers it if it was detected no earlier than the first request; findings name no metric,
+    so one may answer several anomalies. Anomalies without a date stay unanswered.
+    """
+    anomaly = ["cell_id", "metric", "date"]
+    valid = valid_requests(validate_requests(requests)).select("request_id", *anomaly, "severity")
+    posted = (valid.join(requests.select("request_id", "received_at"), "request_id").groupBy(*anomaly)
+              .agg(F.count("*").alias("requests"), F.min("received_at").alias("first_received"),
+                   F.min_by("severity", F.struct("received_at", "request_id")).alias("severity")))
+    answers = findings.filter("event_date != ''").select(F.col("cell_id").alias("found_cell"), F.col("event_date").alias("found_date"),
+                                                         F.struct("detected_at", "finding_id").alias("finding"))
+    same = ((F.col("cell_id") == F.col("found_cell")) & (F.col("date") == F.col("found_date"))
+            & (F.col("finding.detected_at") >= F.col("first_received")))
+    waited = F.unix_micros("finding.detected_at") - F.unix_micros("first_received")
+    return (posted.join(answers, same, "left").groupBy(*anomaly, "requests", "first_received", "severity").agg(F.min("finding").alias("finding"))
+            .select(*anomaly, "requests", "first_received", "severity", "finding.finding_id",
+                    F.floor(waited / 1_000_000).alias("seconds_to_report")))
+
+
 def _request_day(date_text):
     c = F.col(date_text)
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))

@@ -511,7 +511,49 @@ audited AS (
   FROM counted)
 SELECT finding_id, has_context, has_trend, has_notes, evidence_tools, violations, len(violations) = 0 AS accepted FROM audited"""
 
+CELL_REPORTING_GAPS_SQL = f"""
+WITH {SILVER_CDR_CTE}, parts AS ({KPI_TIME_PARTS_SQL}),
+reported AS (SELECT DISTINCT cell_id, event_date + to_hours(hour // 3 * 3) AS slot FROM parts WHERE cell_id IS NOT NULL AND event_date IS NOT NULL),
+watched AS (SELECT cell_id, unnest(generate_series(min(slot), (SELECT max(slot) FROM reported), INTERVAL 3 HOUR)) AS slot FROM reported GROUP BY cell_id),
+missing AS (SELECT *, slot - to_hours(3 * row_number() OVER (PARTITION BY cell_id ORDER BY slot)) AS run FROM watched ANTI JOIN reported USING (cell_id, slot)),
+gaps AS (SELECT cell_id, min(slot) AS a, max(slot) + INTERVAL 3 HOUR AS b, count(*) AS missing_intervals FROM missing GROUP BY cell_id, run)
+SELECT cell_id, timezone('UTC', a) AS gap_start, timezone('UTC', b) AS gap_end, missing_intervals,
+  (SELECT count(*) FROM silver_cdr WHERE cell_tower_id = cell_id AND timezone('UTC', start_timestamp) >= a AND timezone('UTC', start_timestamp) < b) AS calls,
+  b > (SELECT max(slot) FROM reported) AS still_silent FROM gaps"""
+
+SILVER_CUSTOMERS_SQL = """
+WITH versions AS (SELECT DISTINCT subscriber_id, updated_at, struct_pack(plan_code, segment, home_region, status) AS s FROM subscribers),
+starts AS (SELECT * FROM versions v WHERE (
+  SELECT arg_max(b.s, b.updated_at) FROM versions b WHERE b.subscriber_id = v.subscriber_id AND b.updated_at < v.updated_at) IS DISTINCT FROM s)
+SELECT o.subscriber_id, any_value(o.s.plan_code) AS plan_code, any_value(o.s.segment) AS segment, any_value(o.s.home_region) AS home_region,
+  any_value(o.s.status) AS status, o.updated_at AS valid_from, min(n.updated_at) AS valid_to, count(n.updated_at) = 0 AS is_current
+FROM starts o LEFT JOIN starts n ON n.subscriber_id = o.subscriber_id AND n.updated_at > o.updated_at GROUP BY o.subscriber_id, o.updated_at"""
+
+TRIAGE_BACKLOG_SQL = f"""
+WITH {REQUESTS_CTE},
+posted AS (SELECT cell_id, metric, date, count(*) AS requests, min(received_at) AS first_received,
+    first(severity ORDER BY received_at, request_id) AS severity
+  FROM valid_requests JOIN anomaly_requests USING (request_id) GROUP BY ALL)
+SELECT p.*, finding_id, floor((epoch_us(detected_at) - epoch_us(first_received)) / 1000000)::BIGINT AS seconds_to_report
+FROM posted p LEFT JOIN incident_findings f ON f.cell_id = p.cell_id AND event_date = date AND date != '' AND detected_at >= first_received
+QUALIFY row_number() OVER (PARTITION BY p.cell_id, metric, date ORDER BY detected_at, finding_id) = 1"""
+
+ANOMALY_NEIGHBOURHOOD_SQL = f"""
+WITH {HEALTH_CTE}, anomalies AS ({NULL_RATE_ANOMALIES_SQL}),
+steps AS (SELECT cell_tower_id AS b, lag(cell_tower_id) OVER (PARTITION BY caller_msisdn_hashed ORDER BY start_timestamp, cdr_id) AS a FROM silver_cdr),
+weights AS (SELECT cell, other, count(*) AS moves FROM (SELECT a AS cell, b AS other FROM steps UNION ALL SELECT b, a FROM steps)
+  WHERE cell != other GROUP BY ALL)
+SELECT n.event_date, n.cell_tower_id, observed_null_rate, severity, count(h.cell_tower_id) AS neighbours,
+  coalesce(sum(moves) FILTER (h.cell_tower_id IS NOT NULL), 0)::BIGINT AS moves,
+  sum(CAST(h.null_rate_duration AS DECIMAL(10, 4)) * moves)::DOUBLE / sum(moves) FILTER (h.cell_tower_id IS NOT NULL) AS neighbour_null_rate,
+  count(h.cell_tower_id) FILTER (h.cell_tower_id IN (SELECT cell_tower_id FROM anomalies)) AS flagged_neighbours
+FROM anomalies n LEFT JOIN weights ON cell = n.cell_tower_id LEFT JOIN health h ON h.cell_tower_id = other AND h.event_date = n.event_date GROUP BY ALL"""
+
 ORACLE_SQL = {
+    "cell_reporting_gaps": CELL_REPORTING_GAPS_SQL,
+    "silver_customers_refresh": SILVER_CUSTOMERS_SQL,
+    "triage_backlog": TRIAGE_BACKLOG_SQL,
+    "anomaly_neighbourhood": ANOMALY_NEIGHBOURHOOD_SQL,
     "trap_storm_devices": TRAP_STORM_DEVICES_SQL,
     "link_outage_impact": LINK_OUTAGE_IMPACT_SQL,
     "null_rate_backtest": NULL_RATE_BACKTEST_SQL,

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.operators import (anomaly, backtest, cleaning, customers, documents, incidents, quality, reports, rollups, traps,
-                                 triage)
+from cellpulse.operators import (anomaly, backtest, cleaning, customers, documents, incidents, neighbours, quality, reports, rollups,
+                                 silence, traps, triage)
 from cellpulse.plans import alerts, dashboard, refresh, silver
 from cellpulse.plans import incidents as incident_plan
 from cellpulse.plans import triage as triage_plan
@@ -336,6 +336,11 @@ def gold_segment_experience_refresh(spark: SparkSession, source_dir: str) -> Dat
                                               raw.read_raw(spark, source_dir, raw.SUBSCRIBERS))
 
 
+def silver_customers_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored history of every subscriber's plan, segment, region and status."""
+    return refresh.refresh_silver_customers(_lake(spark, "silver-customers"), raw.read_raw(spark, source_dir, raw.SUBSCRIBERS))
+
+
 def silver_transcripts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored transcript table without phone numbers."""
     return refresh.refresh_silver_transcripts(_lake(spark, "silver-transcripts"), raw.read_raw(spark, source_dir, raw.TRANSCRIPTS))
@@ -450,6 +455,23 @@ def link_outage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return traps.outage_impact(outages.checkpoint(), _silver_cdr(spark, source_dir))
 
 
+def cell_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches without radio readings per cell, with the calls it still carried."""
+    return silence.reporting_gaps(raw.read_raw(spark, source_dir, raw.KPI), _silver_cdr(spark, source_dir))
+
+
+def anomaly_neighbourhood(spark: SparkSession, source_dir: str, as_of: str = SCORING_DATE) -> DataFrame:
+    """Null-rate anomalies beside the null rates of the cells around them."""
+    health = _health(spark, source_dir)
+    anomalies = anomaly.null_rate_anomalies(health, as_of).checkpoint()
+    return neighbours.anomaly_neighbourhood(anomalies, health, neighbours.cell_moves(_silver_cdr(spark, source_dir)))
+
+
+def triage_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every posted anomaly with its retries and the first finding that answers it."""
+    return triage.triage_backlog(raw.read_raw(spark, source_dir, raw.REQUESTS), raw.read_raw(spark, source_dir, raw.FINDINGS))
+
+
 def triage_evidence_traps(spark: SparkSession, source_dir: str) -> DataFrame:
     """The evidence of every valid request, device traps included."""
     return triage.add_traps(triage_evidence(spark, source_dir), raw.read_raw(spark, source_dir, raw.TRAPS))

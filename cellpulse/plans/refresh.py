@@ -160,6 +160,17 @@ def refresh_segment_experience(lake: Lake, bronze_cdr: DataFrame, bronze_custome
     return _in_order(lake.read("gold", GOLD_SEGMENTS), table)
 
 
+def refresh_silver_customers(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Store the customer history, without personal data.
+
+    Built from all versions in bronze, so one that lands late corrects the periods stored before,
+    and the order in which files arrive does not matter.
+    """
+    table = customers.customer_periods(bronze)
+    lake.overwrite(table, "silver", "customers", cluster_by=["subscriber_id"])
+    return lake.read("silver", "customers")
+
+
 def refresh_silver_transcripts(lake: Lake, files: DataFrame) -> DataFrame:
     """Store the transcripts with phone numbers masked; a rerun changes nothing."""
     table = documents.mask_transcripts(documents.parse_transcripts(files))

@@ -11,7 +11,8 @@ from cellpulse.plans import jobs
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if not name.startswith("_") and fn.__module__ == jobs.__name__)
 # Jobs whose result may legitimately be empty on a small extract.
-MAY_BE_EMPTY = {"null_rate_anomalies", "call_setup_anomalies", "anomalies_to_requests", "triage_batch"}
+MAY_BE_EMPTY = {"null_rate_anomalies", "call_setup_anomalies", "anomalies_to_requests", "triage_batch",
+                "anomaly_neighbourhood"}
 
 
 @pytest.mark.parametrize("name", JOBS)
