@@ -167,6 +167,23 @@ def test_lone_pairs_are_found_inside_a_dense_topic(spark):
     assert all(got[i]["component_id"] == got[6000 + i]["component_id"] for i in range(600))
 
 
+def test_many_short_runs_find_the_same_links(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # Half of the groups lie close together in one topic; members of a group are about 0.96 alike.
+    centres = np.concatenate([rng.normal(size=(300, 32)), unit(rng.normal(size=32)) * 9 + rng.normal(size=(300, 32))])
+    x = unit(np.repeat(unit(centres), 5, axis=0) + 0.2 * unit(rng.normal(size=(3000, 32))))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    wanted = (x @ x.T >= 0.95).sum(axis=1) - 1
+    assert wanted.sum() > 3000
+    monkeypatch.setattr(vectors, "RUN_VECTORS", 64)
+    assert vectors.passes(3000, 0.95, vectors.MISSED)[1] == 6 and vectors.passes(3000, 0.95, 0) == (1, 0)
+    for missed, least in ((vectors.MISSED, 0.999), (0, 1)):
+        found = {r["vec_id"]: r["n_links"] for r in vectors.link_vectors(rows, missed=missed).collect()}
+        found = np.array([found[i] for i in range(3000)])
+        assert (found <= wanted).all() and found.sum() >= least * wanted.sum()
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(500)]
