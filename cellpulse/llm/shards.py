@@ -29,6 +29,8 @@ from cellpulse.sources.lake import new_run_root
 
 MAGIC = b"CPULSE01"
 END_ID = 0
+#: A task starts a new shard after so many ids, which bounds what it holds in memory.
+SHARD_TOKENS = 2**25
 WORD = 64
 
 
@@ -124,33 +126,40 @@ class Shard:
         return np.frombuffer(self.file.read(self.width * int(length)), f"<u{self.width}").astype("<u4").tobytes()
 
 
-def _writer(root: str, vocabulary: str, end_id: int):
+def _writer(root: str, vocabulary: str, end_id: int, shard_tokens: int):
     def write(batches):
         from pyarrow import fs
 
         encoder, end = ChunkEncoder.of(vocabulary), np.array([end_id], "<u4").tobytes()
-        keys, ids = [], []
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                ids += encoder.encode(texts[a:b], end)
-            keys.append(batch.column(0).to_numpy())
-        if not keys:
-            return
-        keys = np.concatenate(keys)
-        first = np.concatenate([[True], keys[1:] != keys[:-1]])
-        keys, ids = keys[first], [x for x, keep in zip(ids, first) if keep]
         width = 2 if max(encoder.known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        # Every attempt of a task writes a file of its own; the manifest names the one that counts.
-        name = f"{uuid.uuid4().hex}.ids"
         filesystem, base = fs.FileSystem.from_uri(root)
         filesystem.create_dir(base, recursive=True)
-        with filesystem.open_output_stream(f"{base}/{name}") as out:
-            for data in shard_bytes(keys, ids, width):
-                out.write(data)
-        yield pa.RecordBatch.from_pydict({
-            "file": [name], "first_key": [int(keys[0])], "last_key": [int(keys[-1])],
-            "documents": [len(keys)], "tokens": [sum(map(len, ids)) // ID_BYTES]})
+
+        def close(keys: list[int], ids: list[bytes]) -> pa.RecordBatch:
+            # Every attempt of a task writes files of its own; the manifest names those that count.
+            name = f"{uuid.uuid4().hex}.ids"
+            with filesystem.open_output_stream(f"{base}/{name}") as out:
+                for data in shard_bytes(np.array(keys, np.int64), ids, width):
+                    out.write(data)
+            return pa.RecordBatch.from_pydict({
+                "file": [name], "first_key": [keys[0]], "last_key": [keys[-1]],
+                "documents": [len(keys)], "tokens": [sum(map(len, ids)) // ID_BYTES]})
+
+        keys, ids, size, last = [], [], 0, None
+        for batch in batches:
+            found, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for a, b in slices(texts):
+                for key, encoded in zip(found[a:b], encoder.encode(texts[a:b], end)):
+                    if key == last:
+                        continue
+                    if size >= shard_tokens * ID_BYTES:
+                        yield close(keys, ids)
+                        keys, ids, size = [], [], 0
+                    last = key
+                    keys.append(key), ids.append(encoded)
+                    size += len(encoded)
+        if keys:
+            yield close(keys, ids)
     return write
 
 
@@ -159,7 +168,7 @@ MANIFEST = StructType([StructField("file", StringType()), StructField("first_key
                        StructField("tokens", LongType())])
 
 
-def write_shards(docs: DataFrame, root: str, vocabulary: str, end_id: int = END_ID) -> DataFrame:
+def write_shards(docs: DataFrame, root: str, vocabulary: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Write ``docs`` (doc_id, text) to shard files under ``root``, in ascending doc_id order.
 
     Returns the manifest, one row per file. A null text counts as empty; each
@@ -170,7 +179,7 @@ def write_shards(docs: DataFrame, root: str, vocabulary: str, end_id: int = END_
     """
     ordered = (docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    return stage(ordered.mapInArrow(_writer(root, vocabulary, end_id), MANIFEST), "shard-manifest")
+    return stage(ordered.mapInArrow(_writer(root, vocabulary, end_id, shard_tokens), MANIFEST), "shard-manifest")
 
 
 def _reader(root: str, manifest: list):
