@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from cellpulse.llm import (fingerprints, languages, mixing, near_copies, packing, perspectives, shards, toxicity,
                            url_filter, vectors)
+from cellpulse.llm.components import components
 from cellpulse.llm.staging import tokenizer_file
 from cellpulse.sources.lake import new_run_root
 
@@ -43,9 +44,11 @@ def test_packing_covers_every_token_once(docs):
     assert packing.pack(docs.limit(0), tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
-def test_shards_give_back_each_document(spark, docs):
+@pytest.mark.parametrize("shard_tokens", [shards.SHARD_TOKENS, 8])
+def test_shards_give_back_each_document(spark, docs, shard_tokens):
     wanted, root = expected_ids("byte_bpe_50k.json", 0), new_run_root(spark, "shards")
-    manifest = shards.write_shards(docs.unionByName(docs), root, tokenizer_file("byte_bpe_50k.json"))
+    manifest = shards.write_shards(docs.unionByName(docs).coalesce(1), root, tokenizer_file("byte_bpe_50k.json"), shard_tokens=shard_tokens)
+    assert manifest.count() > 2 or shard_tokens > 8
     keys = spark.createDataFrame([(i,) for i in [*wanted, 99, None]], "doc_id long")
     got = {r["doc_id"]: r for r in shards.read_documents(keys, root, manifest).collect()}
     assert {i: bytes(r["ids"]) for i, r in got.items()} == {i: x.tobytes() for i, x in wanted.items()}
@@ -167,6 +170,18 @@ def test_lone_pairs_are_found_inside_a_dense_topic(spark):
     assert all(got[i]["component_id"] == got[6000 + i]["component_id"] for i in range(600))
 
 
+def test_components_of_hubs_and_chains(spark):
+    rng = random.Random(6)
+    # A hub with 3,000 links, a chain and random pairs.
+    links = [(5000, i) for i in range(3000)] + [(i, i + 1) for i in range(6000, 6050)] + [(7000 + rng.randrange(900), 7000 + rng.randrange(900)) for _ in range(400)]
+    least = {node: node for link in links for node in link}
+    for _ in range(60):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == least
+
+
 def test_many_short_runs_find_the_same_links(spark, monkeypatch):
     rng = np.random.default_rng(9)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
