@@ -54,12 +54,13 @@ def test_a_first_load_leaves_few_files_and_no_copies(spark, lake):
     days = 12
     rows = spark.range(6000).repartition(16).selectExpr(
         "CAST(id AS STRING) AS cdr_id", f"date_add(DATE'2025-03-01', CAST(id % {days} AS INT)) AS event_date", "id AS x")
-    before = set(files(os.path.dirname(lake.root) + "/.."))
+    shared = os.path.dirname(os.path.dirname(lake.root))
+    before = set(files(shared))
     assert len(lake.upsert(rows, "silver", "t", ["cdr_id"])) == days
     assert len(files(lake.path("silver", "t"))) <= days + 8  # days and range slices, not days times tasks
     lake.upsert(rows.limit(10), "silver", "t", ["cdr_id"])
     assert lake.read("silver", "t").count() == 6000
-    left = set(files(os.path.dirname(lake.root) + "/..")) - before
+    left = set(files(shared)) - before
     assert not [f for f in left if "/silver/t/" not in os.path.normpath(f)]
 
 

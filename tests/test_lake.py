@@ -46,6 +46,30 @@ def test_upsert_is_idempotent_and_keeps_keys_unique(spark, lake):
     assert rows(lake) == once == [("A", 1, d1), ("B", 1, d1), ("C", 3, None)]
 
 
+def test_upsert_rewrites_only_days_with_replaced_rows(spark, lake):
+    d1, d2, d3 = (dt.date(2024, 1, n) for n in (1, 2, 3))
+
+    def stored():
+        found = spark.read.parquet(lake.path("silver", "t")).select("event_date", F.input_file_name().alias("f"))
+        return {(r[0], r[1]) for r in found.collect()}
+
+    lake.upsert(spark.createDataFrame([("A", 1, d1), ("B", 1, d2), ("C", None, d3)], DDL), "silver", "t", ["cdr_id"])
+    first = stored()
+    batch = spark.createDataFrame([("A", 2, d1), ("D", 1, d2), ("C", None, d3)], DDL)
+    assert sorted(lake.upsert(batch, "silver", "t", ["cdr_id"])) == [d1, d2]
+    second = stored()
+    assert {d for d, _ in first - second} == {d1} and {d for d, _ in second - first} == {d1, d2}
+    assert lake.upsert(batch, "silver", "t", ["cdr_id"]) == [] and stored() == second
+    assert sorted(map(str, rows(lake))) == sorted(map(str, [("A", 2, d1), ("B", 1, d2), ("D", 1, d2), ("C", None, d3)]))
+    # A repeated key is no repeat of the stored row: both copies replace it.
+    lake.upsert(spark.createDataFrame([("B", 1, d2), ("B", 1, d2)], DDL), "silver", "t", ["cdr_id"])
+    assert [r[:2] for r in rows_of(lake, "B")] == [("B", 1), ("B", 1)]
+
+
+def rows_of(lake, key):
+    return [tuple(r) for r in lake.read("silver", "t").filter(F.col("cdr_id") == key).select("cdr_id", "v").collect()]
+
+
 def test_upsert_in_two_batches_equals_one_run(spark, sf0001):
     cdr = raw.read_raw(spark, sf0001, raw.CDR)
     cut = "landing/cdr/2025-03-21"
