@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark import TaskContext
 
 from cellpulse.operators import incidents
 from cellpulse.plans.incidents import write_incident_reports
@@ -41,6 +42,20 @@ def test_whole_numbers_first_and_fractions_later(spark, lake):
         ("a[1].json", 7.0), ("b{2},?*.json", 7.5), ("c.json", 8.0)]
 
 
+def test_files_are_not_looked_up_in_a_task_each(spark, lake):
+    landing, files_landed = f"{lake.root}-landing", 300
+    folder = os.path.join(local_path(landing), "transcripts", "2025-03-01")
+    os.makedirs(folder)
+    for i in range(files_landed):
+        with open(os.path.join(folder, f"call_{i}.txt"), "w", encoding="utf-8") as file:
+            file.write("made up")
+    last = max(spark.sparkContext.parallelize([0], 1).mapPartitions(lambda _: [TaskContext.get().stageId()]).collect())
+    assert ingest.ingest_feed(spark, lake, landing, "transcripts", "2025-04-01")
+    assert ingest.bronze(lake, "transcripts").count() == files_landed
+    stages = [spark.sparkContext.statusTracker().getStageInfo(i) for i in range(last + 1, last + 60)]
+    assert max(s.numTasks for s in stages if s) < files_landed
+
+
 def test_a_conflict_of_types_names_its_files(spark, lake):
     landing = f"{lake.root}-landing"
     land(landing, "a.json", [{"cell_id": "C", "dl_throughput_mbps": 7}])
