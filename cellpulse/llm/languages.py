@@ -28,12 +28,24 @@ KNOWN_SHARE = 4e-6
 #: Longer letter runs are read as several words.
 WORD_LETTERS = 40
 #: What Python counts as part of a word, although it is neither a letter nor a digit: fractions, raised digits and the like.
-SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{SIGNS}]{{1,{WORD_LETTERS}}}")
+SIGNS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
 SMOOTHING = 0.5
 REMEMBERED_WORDS = 400_000
 
 
+def words_of(text: str | None) -> list[str]:
+    """The lower-case words of a text in their order."""
+    if not text:
+        return []
+    text = text.lower()
+    words = WORD.findall(text)
+    # Signs are rare, and a pattern that leaves them out of words takes ten times as long.
+    if words and not "".join(words).isalpha():
+        words = WORD.findall(text.translate(dict.fromkeys(map(ord, SIGNS.intersection(text)), " ")))
+    return words
+
+
 def _padded(word: Column) -> Column:
     return F.concat(F.lit("_"), word, F.lit("_"))
 
@@ -109,7 +121,7 @@ class _Scorer(dict):
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall(text.lower()) if text else []
+        words = words_of(text)
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         if len(self) > REMEMBERED_WORDS:

@@ -3,14 +3,15 @@
 A word's embedding is the sum of the embeddings of its hashed features: the word
 and its first letters, so that inflected and compound forms are recognised.
 Filters of several widths slide over the text, each keeps its highest response
-anywhere in it, and a logistic output weighs these. The network is trained in
-numpy on a bounded sample of labelled documents and applied to whole texts.
+anywhere in it, and a logistic output weighs these. The network learns from every
+labelled text: tasks go through their share of the texts, and after each pass the
+mean of their weights is what all start the next one with.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,8 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm.languages import WORD, held_out
-from cellpulse.llm.staging import table
+from cellpulse.llm.languages import held_out, words_of
+from cellpulse.llm.sieve import sift
+from cellpulse.llm.staging import stage, table
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -27,15 +29,20 @@ WIDTHS = (1, 2, 3)
 FILTERS = 4
 PREFIXES = (4, 5)
 FEATURES = 1 + len(PREFIXES)
-#: The labelled sample: at most so many documents of each label, of at most so many characters.
-SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARACTERS = 100_000
 #: Features whose presence depends on the label less clearly than this (likelihood ratio) carry no weight.
 CLEARNESS = 12.0
 EPOCHS = 6
 BATCH = 32
 RATE = 0.02
+#: Texts that a task should at least learn from in a pass.
+TASK_TEXTS = 3000
 REMEMBERED_WORDS = 200_000
+#: Weights are added up as whole multiples of this, so that their mean does not depend on the order of the tasks.
+WEIGHT_STEP = 2.0 ** -24
+#: Outputs are told apart in steps of this size when thresholds are set.
+OUTPUT_STEP = 2.0 ** -8
+#: What a step of the training adds up over all texts.
+SUMS = "lang string, place long, n long"
 #: Labelled documents of a language needed to give it a threshold of its own.
 LANGUAGE_DOCUMENTS = 50
 
@@ -46,10 +53,6 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(x.encode()) % BUCKETS for x in names]
 
 
-def _words(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
-
-
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -110,21 +113,21 @@ class ToxicityModel:
         return score >= limit
 
 
-class _Responses(dict):
-    """Row numbers of words in a growing table of their filter responses.
+class _WordRows(dict):
+    """Row numbers of words in a growing table with what is known of their features.
 
     Most words have only features that carry no weight; they share row 0, which is all zeros.
     """
 
-    BLOCK = 1 << 16
-
-    def __init__(self, model: ToxicityModel):
+    def __init__(self, weighted: np.ndarray, width: int, kind: type):
         super().__init__()
-        self.model = model
-        self.weighted = np.any(model.embeddings != 0, axis=1).tolist()
-        self.table = np.zeros((4096, FILTERS * sum(WIDTHS)), np.float32)
+        self.weighted = weighted.tolist()
+        self.table = np.zeros((4096, width), kind)
         self.used = 1
 
+    def row(self, features: list[int]) -> np.ndarray:
+        raise NotImplementedError
+
     def __missing__(self, word: str) -> int:
         features = word_features(word)
         if not any(self.weighted[f] for f in features):
@@ -134,15 +137,34 @@ class _Responses(dict):
         self.used += 1
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.model.responses(np.array([features]))[0]
+        self.table[row] = self.row(features)
         return row
 
-    def score(self, text: str | None) -> float:
+    def rows(self, text: str | None) -> np.ndarray:
+        """The rows of a text's words, without what adds no new window: long runs of words without weight are cut."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.used = 1
-        words = _words(text)
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        words = words_of(text)
+        rows, at = np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.arange(len(words))
+        weighted_before = np.maximum.accumulate(np.where(rows > 0, at, -1))
+        return rows[at - weighted_before <= max(WIDTHS)]
+
+
+class _Responses(_WordRows):
+    """The filter responses of words."""
+
+    BLOCK = 1 << 16
+
+    def __init__(self, model: ToxicityModel):
+        super().__init__(np.any(model.embeddings != 0, axis=1), FILTERS * sum(WIDTHS), np.float32)
+        self.model = model
+
+    def row(self, features: list[int]) -> np.ndarray:
+        return self.model.responses(np.array([features]))[0]
+
+    def score(self, text: str | None) -> float:
+        rows = self.rows(text)
         pooled = np.zeros(FILTERS * len(WIDTHS), np.float32)
         if len(rows):
             overlap = max(WIDTHS) - 1
@@ -151,15 +173,45 @@ class _Responses(dict):
         return float(_sigmoid(self.model.output(pooled)))
 
 
-def _starting_embeddings(docs: list[np.ndarray], labels: np.ndarray, rng) -> np.ndarray:
+class _Places(_WordRows):
+    """The places of the words' weighted features among all weighted features, counted from 1."""
+
+    def __init__(self, places: np.ndarray):
+        super().__init__(places > 0, FEATURES, np.int32)
+        self.places = places
+
+    def row(self, features: list[int]) -> np.ndarray:
+        return self.places[features]
+
+    def gist(self, text: str) -> np.ndarray:
+        """The places of a text's words, one blank for a text without words."""
+        rows = self.rows(text)
+        return self.table[rows if len(rows) else [0]]
+
+
+def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts of each label each feature occurs; the last place of a label counts its texts."""
+    seen, known = np.zeros((2, BUCKETS + 1), np.int64), {}
+    for rows in batches:
+        for text, label in zip(rows["text"], rows["toxic"]):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            found = set()
+            for word in set(words_of(text)):
+                if word not in known:
+                    known[word] = word_features(word)
+                found.update(known[word])
+            seen[label, list(found) + [BUCKETS]] += 1
+    place = np.flatnonzero(seen)
+    yield pd.DataFrame({"lang": "", "place": place, "n": seen.ravel()[place]})
+
+
+def _starting_embeddings(seen: np.ndarray, size: np.ndarray, rng) -> np.ndarray:
     """Embeddings whose first number is the log odds of a toxic document with the feature, the rest small noise.
 
     Features that say nothing clear about the label stay zero, so rare words are not learnt by heart.
     """
-    seen = np.zeros((2, BUCKETS))
-    for features, label in zip(docs, labels):
-        seen[label][np.unique(features)] += 1
-    size = np.bincount(labels, minlength=2)[:, None]
+    size = size[:, None]
     share = seen.sum(axis=0) / size.sum()
     present, absent = seen, size - seen
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -172,105 +224,196 @@ def _starting_embeddings(docs: list[np.ndarray], labels: np.ndarray, rng) -> np.
     return out
 
 
-def train(texts: list[str], labels: np.ndarray, langs: list[str | None], seed: int = 7) -> ToxicityModel:
-    """Train on labelled texts, then set the thresholds on them.
+class _Batch:
+    """The gists of some texts behind one another, each followed by blanks, and what the filters find in them."""
+
+    def __init__(self, model: ToxicityModel, gists: list[np.ndarray]):
+        lengths = np.array([len(g) // FEATURES for g in gists])
+        ends = np.cumsum(lengths + max(WIDTHS) - 1)
+        starts = ends - lengths - max(WIDTHS) + 1
+        self.features = np.zeros((ends[-1] + max(WIDTHS), FEATURES), np.int64)
+        inside = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        self.features[inside] = np.concatenate(gists).reshape(-1, FEATURES)
+        self.vectors = model.embeddings[self.features].sum(axis=1)
+        n, first = len(inside), np.cumsum(lengths) - lengths
+        best, where = [], []
+        for w in model.filters:
+            total = sum(self.vectors[inside + k] @ w[k] for k in range(len(w)))
+            top = np.maximum.reduceat(total, first)
+            hit = np.where(total == np.repeat(top, lengths, axis=0), np.arange(n)[:, None], n)
+            best.append(top)
+            where.append(inside[np.minimum.reduceat(hit, first)])
+        self.pooled, self.where = np.concatenate(best, axis=1), where
+        self.active = np.maximum(self.pooled + model.biases, 0)
+        self.outputs = self.active @ model.weights + model.offset
+
+
+def _step(model: ToxicityModel, gists: list[np.ndarray], labels: np.ndarray, balance: np.ndarray, rate: float) -> None:
+    """One step of gradient descent; only the windows that won the pooling are touched."""
+    batch = _Batch(model, gists)
+    error = ((_sigmoid(batch.outputs) - labels) * balance[labels] / len(labels)).astype(np.float32)
+    back = error[:, None] * model.weights * (batch.active > 0)
+    moved = np.zeros_like(model.embeddings)
+    for i, w in enumerate(model.filters):
+        g, grown = back[:, i * FILTERS:(i + 1) * FILTERS], np.zeros_like(w)
+        for k in range(len(w)):
+            at = batch.where[i] + k
+            grown[k] = np.einsum("bf,bfd->df", g, batch.vectors[at])
+            np.add.at(moved, batch.features[at], (g[:, :, None] * w[k].T)[:, :, None, :])
+        w -= rate * grown
+    model.biases -= rate * back.sum(axis=0)
+    model.weights -= rate * (error @ batch.active)
+    model.offset -= rate * float(error.sum())
+    moved[0] = 0  # blanks and features without weight
+    model.embeddings -= rate * moved
+
+
+def _pack(model: ToxicityModel) -> np.ndarray:
+    return np.concatenate([x.ravel() for x in (model.embeddings, *model.filters, model.biases, model.weights)] + [[model.offset]])
+
+
+def _unpack(values: np.ndarray) -> ToxicityModel:
+    shapes = [(w, DIMENSIONS, FILTERS) for w in WIDTHS] + [(FILTERS * len(WIDTHS),)] * 2
+    sizes = [int(np.prod(x)) for x in shapes]
+    embeddings, *rest = np.split(values.astype(np.float32), np.cumsum([len(values) - sum(sizes) - 1] + sizes))
+    *filters, biases, weights = [x.reshape(shape) for x, shape in zip(rest, shapes)]
+    return ToxicityModel(embeddings.reshape(-1, DIMENSIONS), filters, biases, weights, float(values[-1]))
+
+
+def _learn(values: np.ndarray, balance: np.ndarray, rate: float) -> Callable:
+    """A pass over a task's texts that gives the weights it ends with, times the number of texts."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, n = _unpack(values), 0
+        for rows in batches:
+            gists, labels = rows["gist"].tolist(), rows["toxic"].to_numpy(np.int64)
+            for a in range(0, len(rows), BATCH):
+                _step(model, gists[a:a + BATCH], labels[a:a + BATCH], balance, rate)
+            n += len(rows)
+        if n:
+            ends = np.rint(_pack(model) / WEIGHT_STEP).astype(np.int64) * n
+            yield pd.DataFrame({"lang": "", "place": np.arange(len(ends)), "n": ends})
+    return run
+
+
+def _count_outputs(values: np.ndarray) -> Callable:
+    """How many texts of each language and label have each output: place is twice the output's step plus the label."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = _unpack(values)
+        for rows in batches:
+            gists = rows["gist"].tolist()
+            outputs = np.concatenate([_Batch(model, gists[a:a + BATCH]).outputs for a in range(0, len(rows), BATCH)])
+            step = np.rint(np.clip(outputs, -30, 30) / OUTPUT_STEP).astype(np.int64)
+            found = pd.DataFrame({"lang": rows["lang"].fillna("").to_numpy(), "place": 2 * step + rows["toxic"].to_numpy(np.int64), "n": 1})
+            yield found.groupby(["lang", "place"], as_index=False)["n"].sum()
+    return run
+
+
+def _shorten(places: np.ndarray) -> Callable:
+    """Texts as their gists."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _Places(places)
+        for rows in batches:
+            yield pd.DataFrame({"lang": rows["lang"], "toxic": rows["toxic"], "gist": [known.gist(t).ravel() for t in rows["text"]]})
+    return run
+
+
+class _Local:
+    """Marked texts in memory."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.rows = rows
+
+    def total(self, step: Callable) -> pd.DataFrame:
+        return pd.concat(list(step(iter([self.rows])))).groupby(["lang", "place"], as_index=False)["n"].sum()
+
+    def shortened(self, places: np.ndarray, n: int) -> _Local:
+        return _Local(pd.concat(list(_shorten(places)(iter([self.rows])))))
+
+
+class _Spread:
+    """Marked texts of a Spark table; only sums of fixed size reach the driver."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def total(self, step: Callable) -> pd.DataFrame:
+        return self.rows.mapInPandas(step, SUMS).groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas()
+
+    def shortened(self, places: np.ndarray, n: int) -> _Spread:
+        gists = stage(self.rows.mapInPandas(_shorten(places), "lang string, toxic int, gist array<int>"), "toxicity-gists")
+        return _Spread(gists.coalesce(max(1, n // TASK_TEXTS)))
+
+
+def _train(texts: _Local | _Spread, seed: int) -> ToxicityModel:
+    """Train on all marked texts, then set the thresholds on them.
 
     With a label missing altogether the model gives every text that label's share as its score.
     """
     rng = np.random.default_rng(seed)
-    labels = np.asarray(labels, np.int64)
     filters = [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
     for w in filters:
         w[:, 0, :] = 1 / np.sqrt(len(w))
     model = ToxicityModel(np.zeros((BUCKETS, DIMENSIONS), np.float32), filters,
                           np.zeros(FILTERS * len(WIDTHS), np.float32),
                           np.full(FILTERS * len(WIDTHS), 0.3, np.float32), -1.0)
-    if len(set(labels.tolist())) < 2:
+    counts, seen = texts.total(_count_features), np.zeros(2 * (BUCKETS + 1))
+    seen[counts["place"].to_numpy(np.int64)] = counts["n"]
+    seen = seen.reshape(2, -1)
+    size = seen[:, -1]
+    if not size.all():
         model.weights[:] = 0
-        model.offset = 30.0 if len(labels) and labels[0] else -30.0
+        model.offset = 30.0 if size[1] else -30.0
         return model
-    buckets = {w: word_features(w) for t in texts for w in set(_words(t))}
-    docs = [np.array([buckets[w] for w in _words(t)] or [[0] * FEATURES]) for t in texts]
-    order = np.arange(len(docs))
-    model.embeddings = _starting_embeddings(docs, labels, rng)
-    usable = np.any(model.embeddings != 0, axis=1)
-    balance = len(docs) / (2 * np.bincount(labels, minlength=2))
+    start = _starting_embeddings(seen[:, :-1], size, rng)
+    weighted = np.flatnonzero(np.any(start != 0, axis=1))
+    places = np.zeros(BUCKETS, np.int32)
+    places[weighted] = np.arange(1, len(weighted) + 1)
+    gists = texts.shortened(places, int(size.sum()))
+    model.embeddings = np.concatenate([np.zeros((1, DIMENSIONS), np.float32), start[weighted]])
+    values, balance = _pack(model), size.sum() / (2 * size)
     for epoch in range(EPOCHS):
-        rate = RATE * (1 - epoch / EPOCHS)
-        rng.shuffle(order)
-        for start in range(0, len(order), BATCH):
-            batch = order[start:start + BATCH]
-            _step(model, [docs[i] for i in batch], labels[batch], balance, rate, usable)
-    outputs = np.array([model.output(model.pool(model.responses(d))[0]) for d in docs])
+        ends = gists.total(_learn(values, balance, RATE * (1 - epoch / EPOCHS)))
+        values[ends["place"].to_numpy(np.int64)] = ends["n"].to_numpy(np.float64) * WEIGHT_STEP / size.sum()
+    outputs = gists.total(_count_outputs(values))
+    model = _unpack(values)
+    model.embeddings, trained = np.zeros((BUCKETS, DIMENSIONS), np.float32), model.embeddings
+    model.embeddings[weighted] = trained[1:]
     # The score is moved so that 0.5 separates the labels best; languages then get their own thresholds.
-    cut = _best_cut(outputs, labels)
+    cut = _best_cut(outputs)
     model.offset -= cut
-    spoken = np.array([lang or "" for lang in langs])
-    for lang in sorted(set(spoken) - {""}):
-        mine = spoken == lang
-        if mine.sum() >= LANGUAGE_DOCUMENTS and len(set(labels[mine].tolist())) == 2:
-            model.thresholds[lang] = float(_sigmoid(_best_cut(outputs[mine] - cut, labels[mine])))
+    for lang, mine in outputs[outputs["lang"] != ""].groupby("lang"):
+        if mine["n"].sum() >= LANGUAGE_DOCUMENTS and mine["place"].mod(2).nunique() == 2:
+            model.thresholds[lang] = float(_sigmoid(_best_cut(mine) - cut))
     return model
 
 
-def _best_cut(outputs: np.ndarray, labels: np.ndarray) -> float:
-    """The output from which most documents are toxic: the widest gap among the cuts with the fewest errors."""
-    order = np.argsort(outputs, kind="stable")
-    x, y = np.append(outputs[order], outputs.max() + 2), labels[order]
-    right = np.cumsum(y == 0) + y.sum() - np.cumsum(y)  # with the cut after each document
-    gaps = np.diff(x)
-    best = np.flatnonzero((right == right[gaps > 0].max()) & (gaps > 0))
-    at = best[gaps[best].argmax()]
-    return float((x[at] + x[at + 1]) / 2)
+def train(texts: list[str], labels: np.ndarray, langs: list[str | None], seed: int = 7) -> ToxicityModel:
+    """Train on labelled texts in memory, as ``fit`` does on tables."""
+    return _train(_Local(pd.DataFrame({"text": texts, "toxic": np.asarray(labels, np.int64), "lang": langs})), seed)
 
 
-def _step(model: ToxicityModel, docs, labels, balance, rate: float, usable: np.ndarray) -> None:
-    """One step of gradient descent; only the windows that won the pooling are touched."""
-    grown = [np.zeros_like(w) for w in model.filters]
-    bias, weight, offset, moved = np.zeros_like(model.biases), np.zeros_like(model.weights), 0.0, []
-    for features, label in zip(docs, labels):
-        pooled, where = model.pool(model.responses(features))
-        active = np.maximum(pooled + model.biases, 0)
-        error = (_sigmoid(active @ model.weights + model.offset) - label) * balance[label] / len(docs)
-        weight += error * active
-        offset += error
-        back = error * model.weights * (active > 0)
-        bias += back
-        for i, width in enumerate(WIDTHS):
-            for f in range(FILTERS):
-                g = back[i * FILTERS + f]
-                window = features[where[i * FILTERS + f]:][:width]
-                if g:
-                    grown[i][:len(window), :, f] += g * model.embeddings[window].sum(axis=1)
-                    moved.append((window, g * model.filters[i][:len(window), :, f]))
-    for w, g in zip(model.filters, grown):
-        w -= rate * g
-    model.biases -= rate * bias
-    model.weights -= rate * weight
-    model.offset -= rate * offset
-    for window, g in moved:
-        for k in range(FEATURES):
-            rows = window[:, k]
-            np.subtract.at(model.embeddings, rows, rate * g * usable[rows, None])
+def _best_cut(outputs: pd.DataFrame) -> float:
+    """The output from which most documents are toxic: the widest gap among the cuts with the fewest errors."""
+    step, toxic = outputs["place"] // 2, outputs["place"] % 2
+    counts = outputs.assign(clean=outputs["n"] * (1 - toxic), toxic=outputs["n"] * toxic).groupby(step)[["clean", "toxic"]].sum()
+    x = np.append(counts.index, counts.index[-1] + 2 / OUTPUT_STEP) * OUTPUT_STEP
+    right = (counts["clean"].cumsum() + counts["toxic"].sum() - counts["toxic"].cumsum()).to_numpy()  # with the cut after each output
+    best = np.flatnonzero(right == right.max())
+    at = best[np.diff(x)[best].argmax()]
+    return float((x[at] + x[at + 1]) / 2)
 
 
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> ToxicityModel:
-    """Train on ``docs`` (doc_id, text, lang) marked by ``labels`` (doc_id, toxic).
+    """Train on all of ``docs`` (doc_id, text, lang) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    The sample is bounded by SAMPLE_DOCUMENTS a label and SAMPLE_CHARACTERS a text and
-    drawn by a hash of doc_id; rows with a null label or text are not used.
+    Rows with a null label or text are not used. Of equal texts the one with the smallest doc_id counts.
     """
-    marked = labels.select("doc_id", "toxic").dropna()
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = None
-    for value in (0, 1):
-        part = marked.filter(F.col("toxic") == value).orderBy(order, "doc_id").limit(SAMPLE_DOCUMENTS)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    sample = (docs.select("doc_id", "text", "lang").filter(F.length("text") <= SAMPLE_CHARACTERS)
-              .join(F.broadcast(chosen), "doc_id").toPandas()
-              .sort_values("doc_id").drop_duplicates("text"))
-    langs = [x if isinstance(x, str) else None for x in sample["lang"]]
-    return train(sample["text"].tolist(), sample["toxic"].to_numpy(np.int64), langs, seed)
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)")
+    rows = sift(docs.select("doc_id", "text", "lang").filter(F.col("text").isNotNull()), "doc_id", marked.select("doc_id"))
+    rows = rows.join(marked.hint("merge"), "doc_id")  # the labels grow with the texts
+    texts = (rows.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min(F.struct("doc_id", "toxic", "lang", "text")).alias("row"))
+             .sortWithinPartitions("digest").select("row.text", "row.toxic", "row.lang"))
+    return _train(_Spread(stage(texts, "toxicity-texts")), seed)
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:

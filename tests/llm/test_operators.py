@@ -81,6 +81,16 @@ def test_toxicity_learns_a_marked_word():
     assert scorer.score(None) < 0.5 and toxicity.train([], np.array([]), []).offset < 0
 
 
+def test_toxicity_learns_from_every_marked_text(spark):
+    # "vileword" is made up. It stands at the end of very long texts only, which are all that is marked toxic.
+    rows = [(i, f"plain words {chr(97 + i % 26)}{chr(97 + i // 26)}" + (" " * 100_000 + "vileword") * (i % 4 == 0), "en", int(i % 4 == 0))
+            for i in range(120)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(marked.drop("toxic"), marked.select("doc_id", "toxic"))
+    scored = marked.select("toxic", model.scorer()("text").alias("score")).collect()
+    assert [r["score"] >= 0.5 for r in scored] == [r["toxic"] == 1 for r in scored]
+
+
 def test_long_texts_score_as_in_one_piece():
     rng = np.random.default_rng(8)
     width = toxicity.FILTERS * len(toxicity.WIDTHS)
