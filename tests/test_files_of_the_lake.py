@@ -42,6 +42,15 @@ def test_whole_numbers_first_and_fractions_later(spark, lake):
         ("a[1].json", 7.0), ("b{2},?*.json", 7.5), ("c.json", 8.0)]
 
 
+def test_looking_up_files_leaves_out_where_their_blocks_are(spark, lake, monkeypatch):
+    landing, name, during = f"{lake.root}-landing", "spark.sql.sources.ignoreDataLocality", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(lake, "append_batch", lambda *args: during.append(spark.conf.get(name)))
+    land(landing, "a.json", [{"cell_id": "C"}])
+    ingest.ingest_feed(spark, lake, landing, "kpi", "2025-04-01")
+    assert during == ["true"] and spark.conf.get(name) == before
+
+
 def test_files_are_not_looked_up_in_a_task_each(spark, lake):
     landing, files_landed = f"{lake.root}-landing", 300
     folder = os.path.join(local_path(landing), "transcripts", "2025-03-01")
