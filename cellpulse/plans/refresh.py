@@ -97,12 +97,17 @@ def refresh_silver_cdr(lake: Lake, bronze: DataFrame, run_ts, arrival: str = "la
                        touched_days: list | None = None) -> DataFrame:
     """Quarantine rejects, then upsert the gated, pseudonymised calls into ``silver.cdr``.
 
-    The event days rewritten are appended to ``touched_days`` when given.
+    The event days rewritten are appended to ``touched_days`` when given. Hashed numbers take more room
+    than the rest of a call and do not compress, so calls are hashed where they are stored.
     """
+    def finish(calls: DataFrame) -> DataFrame:
+        return tag_pii(silver.pseudonymised(calls))
+
     quarantine_rejects(lake, bronze, quality.CDR_REQUIRED, "cdr", run_ts, arrival)
-    with lake.written(tag_pii(silver.silver_cdr(bronze, arrival)), "cdr") as rows:
+    with lake.written(silver.latest_calls(bronze, arrival), "cdr") as calls:
+        rows = finish(calls)
         check_silver_invariants(bronze, rows)
-        days = lake.upsert(rows, "silver", "cdr", silver.CDR_KEY, materialized=True,
+        days = lake.upsert(calls, "silver", "cdr", silver.CDR_KEY, materialized=True, finish=finish,
                            order=[F.col(arrival).desc_nulls_last()] + _tie_breakers(rows, [*silver.CDR_KEY, arrival]))
     if touched_days is not None:
         touched_days.extend(days)

@@ -15,6 +15,20 @@ CDR_KEY = ("cdr_id",)
 KPI_KEY = ("cell_id", "timestamp")
 
 
+def latest_calls(bronze: DataFrame, arrival: str = "landing_file") -> DataFrame:
+    """Gate, dedup to the latest landed version per cdr_id, type and date; still with the raw numbers."""
+    gated = quality.quality_gate(bronze, quality.CDR_REQUIRED)
+    latest = cleaning.dedup_cdr(gated, arrival)
+    return cleaning.add_event_time_parts(cleaning.normalise_cdr_types(latest), "start_timestamp")
+
+
+def pseudonymised(calls: DataFrame) -> DataFrame:
+    """``latest_calls`` with hashed numbers instead of the raw ones, the time parts last."""
+    parts = ["event_date", "hour"]
+    hashed = cleaning.pseudonymise(calls)
+    return hashed.select(*[c for c in hashed.columns if c not in parts], *parts)
+
+
 def silver_cdr(bronze: DataFrame, arrival: str = "landing_file") -> DataFrame:
     """Gate, dedup to the latest landed version per cdr_id, pseudonymise, type and date.
 
@@ -22,11 +36,7 @@ def silver_cdr(bronze: DataFrame, arrival: str = "landing_file") -> DataFrame:
     columns depend only on the surviving row, so the order does not change the
     result. Columns other than the two raw numbers pass through unchanged.
     """
-    gated = quality.quality_gate(bronze, quality.CDR_REQUIRED)
-    latest = cleaning.dedup_cdr(gated, arrival)
-    typed = cleaning.normalise_cdr_types(latest)
-    hashed = cleaning.pseudonymise(typed)
-    return cleaning.add_event_time_parts(hashed, "start_timestamp")
+    return pseudonymised(latest_calls(bronze, arrival))
 
 
 def silver_kpi(bronze: DataFrame, arrival: str = "landing_file") -> DataFrame:
