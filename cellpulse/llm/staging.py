@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cellpulse.sources.lake import new_run_root
+from cellpulse.sources.lake import new_run_root, setting
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -20,6 +21,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, most: int):
+    """Python workers get at most so many rows at a time in what runs inside the block, so long texts take less memory."""
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", most):
+        yield
+
+
 def table(spark, source_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

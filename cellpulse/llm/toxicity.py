@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm.languages import held_out, words_of
 from cellpulse.llm.sieve import sift
-from cellpulse.llm.staging import stage, table
+from cellpulse.llm.staging import rows_at_once, stage, table
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -36,6 +36,8 @@ BATCH = 32
 RATE = 0.02
 #: Texts that a task should at least learn from in a pass.
 TASK_TEXTS = 3000
+#: Texts that a task holds at a time, in whole batches.
+HELD_TEXTS = 32 * BATCH
 REMEMBERED_WORDS = 200_000
 #: Weights are added up as whole multiples of this, so that their mean does not depend on the order of the tasks.
 WEIGHT_STEP = 2.0 ** -24
@@ -337,10 +339,12 @@ class _Spread:
         self.rows = rows
 
     def total(self, step: Callable) -> pd.DataFrame:
-        return self.rows.mapInPandas(step, SUMS).groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas()
+        with rows_at_once(self.rows.sparkSession, HELD_TEXTS):
+            return self.rows.mapInPandas(step, SUMS).groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas()
 
     def shortened(self, places: np.ndarray, n: int) -> _Spread:
-        gists = stage(self.rows.mapInPandas(_shorten(places), "lang string, toxic int, gist array<int>"), "toxicity-gists")
+        with rows_at_once(self.rows.sparkSession, HELD_TEXTS):
+            gists = stage(self.rows.mapInPandas(_shorten(places), "lang string, toxic int, gist array<int>"), "toxicity-gists")
         return _Spread(gists.coalesce(max(1, n // TASK_TEXTS)))
 
 

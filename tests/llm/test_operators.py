@@ -7,6 +7,7 @@ import random
 from array import array
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -81,6 +82,15 @@ def test_toxicity_learns_a_marked_word():
     assert scorer.score(None) < 0.5 and toxicity.train([], np.array([]), []).offset < 0
 
 
+def test_toxicity_holds_few_texts_at_a_time(spark):
+    def sizes(batches):
+        for rows in batches:
+            yield pd.DataFrame({"lang": "", "place": [len(rows)], "n": [1]})
+
+    seen = toxicity._Spread(spark.range(3000).coalesce(1)).total(sizes)
+    assert seen["place"].max() <= toxicity.HELD_TEXTS and (seen["place"] * seen["n"]).sum() == 3000
+
+
 def test_toxicity_learns_from_every_marked_text(spark):
     # "vileword" is made up. It stands at the end of very long texts only, which are all that is marked toxic.
     rows = [(i, f"plain words {chr(97 + i % 26)}{chr(97 + i // 26)}" + (" " * 100_000 + "vileword") * (i % 4 == 0), "en", int(i % 4 == 0))
