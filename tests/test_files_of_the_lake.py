@@ -15,6 +15,7 @@ from cellpulse.operators import incidents
 from cellpulse.plans import refresh
 from cellpulse.plans.incidents import write_incident_reports
 from cellpulse.sources.lake import Lake, local_path, new_run_root
+from cellpulse.sources.landing import decoded, landed_file, relative_to_landing
 from cellpulse.streaming import ingest
 
 
@@ -68,6 +69,29 @@ def test_files_are_not_looked_up_in_a_task_each(spark, lake):
     assert max(s.numTasks for s in stages if s) < files_landed
 
 
+def test_small_files_are_stored_together(spark, lake):
+    landing = f"{lake.root}-landing"
+    folder = os.path.join(local_path(landing), "noc_notes", "2025-03-01")
+    os.makedirs(folder)
+    for i in range(400):
+        with open(os.path.join(folder, f"note_{i}.txt"), "w", encoding="utf-8") as file:
+            file.write("made up")
+    ingest.ingest_feed(spark, lake, landing, "noc_notes", "2025-04-01")
+    assert ingest.bronze(lake, "noc_notes").count() == 400
+    assert len(files(lake.path("bronze", "noc_notes"))) <= spark.sparkContext.defaultParallelism + 1
+
+
+@pytest.mark.parametrize("folder", ["landing", "landing zone", "100%+é"])
+@pytest.mark.parametrize("name", ["a.json", "b c.json", "d+e%20f.json", "ü.json"])
+def test_the_landed_file_is_the_path_from_the_landing_folder_on(spark, tmp_path, folder, name):
+    os.makedirs(tmp_path / folder / "kpi")
+    (tmp_path / folder / "kpi" / name).write_text("{}")
+    for root in (f"{tmp_path}/{folder}", f"file:{tmp_path}/{folder}/", f"file://{tmp_path}/{folder}"):
+        rows = spark.read.schema("x int").option("recursiveFileLookup", "true").json(f"{tmp_path}/{folder}")
+        long_way = relative_to_landing(decoded(F.col("_metadata.file_path")), root)
+        assert [tuple(r) for r in rows.select(landed_file(root), long_way).collect()] == [(f"{folder}/kpi/{name}",) * 2]
+
+
 def test_a_conflict_of_types_names_its_files(spark, lake):
     landing = f"{lake.root}-landing"
     land(landing, "a.json", [{"cell_id": "C", "dl_throughput_mbps": 7}])
